@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v.to_integral() else str(v.quantize(decimal.Decimal("0.01")) if v.as_tuple().exponent >= -2 else v)
     if isinstance(v, pd.Timestamp):
@@ -48,8 +48,28 @@ def _norm(v):
     return v
 
 
+def _key(row: tuple) -> str:
+    return repr(tuple(f"{x:.5g}" if isinstance(x, float) else x for x in row))
+
+
 def rows_of(records) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_key)
+
+
+def same_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9) -> bool:
+    """Equal row lists, with floats compared to a relative tolerance."""
+    if len(got) != len(want):
+        return False
+    for a, b in zip(got, want):
+        if len(a) != len(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 def spark_rows(df) -> list[tuple]:
