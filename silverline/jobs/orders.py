@@ -168,3 +168,39 @@ def raw_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     for df in counts[1:]:
         out = out.unionByName(df)
     return out
+
+
+CLEAN_ORDERS_PUBLISHED_SCHEMA = (
+    "order_id bigint, order_type string, order_type_clean string, order_status string, "
+    "order_status_clean string, has_missing_placed_time boolean, has_cancelled_but_delivered boolean, "
+    "has_illogical_lifecycle_times boolean, has_currency_mismatch boolean, total_amount decimal(14,2), "
+    "computed_items_total decimal(38,2), has_amount_mismatch boolean, order_date date"
+)
+
+
+def publish_orders(spark: SparkSession, audited: DataFrame, path: str) -> DataFrame:
+    """Store audited orders partitioned by order day and return the table read back.
+
+    Only the days present in ``audited`` are replaced; rows without a placed
+    time go to the NULL-day partition.
+    """
+    from silverline.sources.sinks import publish_partitions, read_published
+
+    publish_partitions(audited, path, "order_date")
+    return read_published(spark, path, spark.createDataFrame([], CLEAN_ORDERS_PUBLISHED_SCHEMA).schema)
+
+
+def audited_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The order audit with each row's order day, the calendar date of its placed time."""
+    audited = plan.audit_orders(
+        _t(spark, root, "pos_orders"), _t(spark, root, "order_items"), _t(spark, root, "outlets"),
+        keep=("order_placed_at",),
+    )
+    return audited.withColumn("order_date", F.to_date("order_placed_at")).drop("order_placed_at")
+
+
+def publish_clean_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the order audit by order day into a new folder of this run and read it back."""
+    from silverline.session import work_area
+
+    return publish_orders(spark, audited_orders_by_day(spark, root), work_area(spark, "clean-orders"))
