@@ -36,8 +36,8 @@ def run_daily_refresh(spark: SparkSession, layout: DailyLayout, captured_at: dat
     summary: list[tuple[str, str, int]] = []
 
     ingest_layout = ingest.IngestLayout(layout.landing_root, layout.state_root)
-    loaded = ingest.ingest_landed(spark, ingest_layout)
-    for row in ingest.load_report(spark, ingest_layout, loaded).collect():
+    ingest.ingest_landed(spark, ingest_layout)
+    for row in ingest.load_report(spark, ingest_layout, ingest.logged_tables(spark, ingest_layout, ingest.EXPORT_TABLES)).collect():
         summary.append(("ingest", row.table_name, int(row.rows_loaded)))
 
     orders = scan_table(spark, layout.raw_root, "pos_orders")
