@@ -110,19 +110,33 @@ def diff_snapshots(
     skips NULLs, so a value moving into a neighbouring NULL column reads
     UNCHANGED; ``strict`` compares values with NULL equal only to NULL.
     ``pair_keys`` are extra join keys that both sides already carry.
+
+    Rows with a NULL key never pair, so they skip the join and come out as
+    DELETE (old side) or INSERT (new side): NULL keys would otherwise all hash
+    to one shuffle partition.
     """
     join_keys = [*pair_keys, *keys]
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
     o = _side(old, join_keys, tracked, carry, "old", strict)
     n = _side(new, join_keys, tracked, carry, "new", strict)
-    joined = o.join(n, join_keys, "full")
-    change = classify_change(F.col("old_present"), F.col("new_present"), _differs(tracked, strict))
     low = carry.lower()
-    return joined.select(
+    joined = o.where(keyed).join(n.where(keyed), join_keys, "full")
+    change = classify_change(F.col("old_present"), F.col("new_present"), _differs(tracked, strict))
+    paired = joined.select(
         *join_keys,
         F.col(f"old_{low}").alias(f"old_{low}"),
         F.col(f"new_{low}").alias(f"new_{low}"),
         change.alias("change_type"),
     )
+    lone_old = o.where(~keyed).select(
+        *join_keys, f"old_{low}", F.lit(None).cast("string").alias(f"new_{low}"), F.lit(DELETE).alias("change_type")
+    )
+    lone_new = n.where(~keyed).select(
+        *join_keys, F.lit(None).cast("string").alias(f"old_{low}"), f"new_{low}", F.lit(INSERT).alias("change_type")
+    )
+    return paired.unionByName(lone_old).unionByName(lone_new)
 
 
 def consecutive_diffs(
