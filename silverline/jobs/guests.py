@@ -13,3 +13,11 @@ def guest_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of guest ids that are one person; lineage is cut in the session's checkpoint folder."""
     checkpoint_root(spark)
     return plan.guest_identity_clusters(scan_table(spark, root, "guests"))
+
+
+def guest_duplicate_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per identity cluster and currency; clustering checkpoints in the session's folder."""
+    checkpoint_root(spark)
+    guests = scan_table(spark, root, "guests")
+    clusters = plan.guest_identity_clusters(guests)
+    return plan.guest_duplicate_spend(scan_table(spark, root, "pos_orders"), guests, clusters)

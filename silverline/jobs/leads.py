@@ -81,6 +81,10 @@ def lead_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     return plan.lead_scd2_history(_history(spark, root))
 
 
+def lead_field_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    return plan.lead_field_change_counts(_history(spark, root))
+
+
 def duplicate_lead_keys(spark: SparkSession, root: str) -> DataFrame:
     return plan.duplicate_lead_keys(_history(spark, root))
 

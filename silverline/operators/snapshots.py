@@ -179,6 +179,23 @@ def key_violations(history: DataFrame, keys: Sequence[str], stamp: str = "snapsh
     )
 
 
+def _key_states(history: DataFrame, keys: Sequence[str], tracked: Sequence[str], stamp: str) -> tuple[DataFrame, DataFrame]:
+    """One state per key and version (the least tuple of tracked values) and the numbered versions."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    versions = snapshot_versions(history, stamp).select(
+        stamp, F.row_number().over(Window.orderBy(stamp)).alias("_vno")
+    )
+    states = (
+        history.where(present)
+        .groupBy(*keys, stamp)
+        .agg(F.min(F.struct(*[F.col(c) for c in tracked])).alias("_state"))
+        .join(F.broadcast(versions), [stamp], "inner")
+    )
+    return states, versions
+
+
 def validity_intervals(
     history: DataFrame,
     keys: Sequence[str],
@@ -194,18 +211,7 @@ def validity_intervals(
     most one row per version, so no key holds more rows than there are
     versions.
     """
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    versions = snapshot_versions(history, stamp).select(
-        stamp, F.row_number().over(Window.orderBy(stamp)).alias("_vno")
-    )
-    states = (
-        history.where(present)
-        .groupBy(*keys, stamp)
-        .agg(F.min(F.struct(*[F.col(c) for c in tracked])).alias("_state"))
-        .join(F.broadcast(versions), [stamp], "inner")
-    )
+    states, versions = _key_states(history, keys, tracked, stamp)
     w = Window.partitionBy(*keys).orderBy("_vno")
     starts = states.withColumn(
         "_new_run",
@@ -233,6 +239,56 @@ def validity_intervals(
     )
 
 
+def column_change_counts(
+    history: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    stamp: str = "snapshot_taken_at",
+) -> DataFrame:
+    """Per version after the first and per tracked column, keys whose value in it changed.
+
+    A key is compared when it is present in a version and in the version just
+    before it; its state in each is the least tuple of its tracked values, as
+    in ``validity_intervals``. A value counts as changed unless both are equal
+    or both NULL. Returns (stamp, column_name, paired_keys, changed_keys) with
+    every tracked column of every later version, zeros included.
+
+    The aggregate to one state per key and version runs map-side first, so
+    the window by key then holds at most one row per version.
+    """
+    states, versions = _key_states(history, keys, tracked, stamp)
+    w = Window.partitionBy(*keys).orderBy("_vno")
+    paired = states.select(
+        stamp,
+        "_vno",
+        "_state",
+        F.lag("_vno").over(w).alias("_prev_vno"),
+        F.lag("_state").over(w).alias("_prev"),
+    ).where(F.col("_prev_vno") == F.col("_vno") - 1)
+    counts = paired.groupBy(stamp).agg(
+        F.count(F.lit(1)).alias("paired_keys"),
+        *[
+            F.count_if(~F.col(f"_state.{c}").eqNullSafe(F.col(f"_prev.{c}"))).alias(f"_changed_{i}")
+            for i, c in enumerate(tracked)
+        ],
+    )
+    later = versions.where(F.col("_vno") > 1).select(stamp)
+    filled = later.join(counts, [stamp], "left").select(
+        stamp,
+        F.coalesce(F.col("paired_keys"), F.lit(0)).alias("paired_keys"),
+        *[F.coalesce(F.col(f"_changed_{i}"), F.lit(0)).alias(f"_changed_{i}") for i in range(len(tracked))],
+    )
+    per_column = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_changed_{i}").alias("changed_keys"))
+            for i, c in enumerate(tracked)
+        ]
+    )
+    return filled.select(stamp, "paired_keys", F.inline(per_column)).select(
+        stamp, "column_name", "paired_keys", "changed_keys"
+    )
+
+
 def append_snapshot(stamped: DataFrame, history_path: str, fmt: str = "parquet") -> None:
     """Append a stamped copy, every column, to the history stored at ``history_path``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.operators.components import connected_components
+from silverline.plans.order_reports import guest_spend_by_currency
 
 # Digits of a phone number that identify it; country prefixes and trunk zeros drop off.
 PHONE_KEY_DIGITS = 10
@@ -28,9 +29,9 @@ def guest_identity_clusters(guests: DataFrame) -> DataFrame:
 
     Guests are linked through a shared e-mail key or phone key; clusters are
     the connected components of those links. A guest with no shared key is a
-    cluster of one.
+    cluster of one. A guest listed on several rows is one guest.
     """
-    keyed = guests.select(
+    keyed = guests.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         F.concat(F.lit("e:"), email_key(F.col("email"))).alias("ek"),
         F.concat(F.lit("p:"), phone_key(F.col("phone"))).alias("pk"),
@@ -41,8 +42,32 @@ def guest_identity_clusters(guests: DataFrame) -> DataFrame:
     shared = links.groupBy("link_key").agg(F.count(F.lit(1)).alias("_guests")).where(F.col("_guests") > 1)
     linked = links.join(shared.select("link_key"), ["link_key"], "left_semi")
     labels = connected_components(linked, "customer_id", "link_key")
-    clustered = guests.select("customer_id").join(labels, ["customer_id"], "left").select(
+    ids = guests.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    clustered = ids.join(labels, ["customer_id"], "left").select(
         "customer_id", F.coalesce(F.col("component"), F.col("customer_id")).alias("cluster_id")
     )
     sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clustered.join(sizes, ["cluster_id"]).select("customer_id", "cluster_id", "cluster_size")
+
+
+def guest_duplicate_spend(orders: DataFrame, guests: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Spend per identity cluster and billing currency, merging a person's repeat sign-ups.
+
+    ``clusters`` is the output of ``guest_identity_clusters``. Orders are
+    first reduced to one row per guest and currency (map-side), so the join
+    to the clusters and the final aggregate move rows sized by the guests,
+    never by the orders, and a guest with very many orders is no hot key.
+    """
+    per_guest = guest_spend_by_currency(orders, guests)
+    return (
+        per_guest.join(clusters.select("customer_id", "cluster_id", "cluster_size"), ["customer_id"], "inner")
+        .groupBy("cluster_id", "currency_code")
+        .agg(
+            F.first("cluster_size").alias("cluster_size"),
+            F.count(F.lit(1)).alias("ordering_guests"),
+            F.sum("orders").alias("orders"),
+            F.sum("stated_total").cast("decimal(24,2)").alias("stated_total"),
+            F.min("first_order_at").alias("first_order_at"),
+            F.max("last_order_at").alias("last_order_at"),
+        )
+    )

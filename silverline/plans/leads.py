@@ -100,6 +100,23 @@ def lead_scd2_history(history: DataFrame) -> DataFrame:
     return snap.validity_intervals(history, LEAD_KEY, TRACKED_LEAD_COLUMNS, STAMP)
 
 
+def lead_field_change_counts(history: DataFrame) -> DataFrame:
+    """Per version after the first and per tracked column, leads whose value in it changed.
+
+    Explains the UPDATE labels of ``lead_change_history`` column by column:
+    leads present in a version and the one before are compared value by
+    value (NULL equal only to NULL), so a value moving between neighbouring
+    columns shows here even where the fingerprint reads it UNCHANGED.
+    """
+    counts = snap.column_change_counts(history, LEAD_KEY, TRACKED_LEAD_COLUMNS, STAMP)
+    return counts.select(
+        F.col(STAMP).alias("version"),
+        "column_name",
+        F.col("paired_keys").alias("paired_leads"),
+        F.col("changed_keys").alias("changed_leads"),
+    )
+
+
 def duplicate_lead_keys(history: DataFrame) -> DataFrame:
     """Per version, Ids on more than one row, and NULL Ids."""
     return snap.key_violations(history, LEAD_KEY, STAMP)

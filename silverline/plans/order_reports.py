@@ -121,7 +121,7 @@ def daily_quality_trend(orders: DataFrame, items: DataFrame, outlets: DataFrame)
 
 def amount_gap_by_currency(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Mismatch counts and the signed total gap per normalised billing currency."""
-    latest = newest_orders(orders).select(ORDER_KEY, "total_amount", "currency")
+    latest = newest_orders(orders, ("total_amount", "currency"))
     totals = child_totals(items, [ORDER_KEY], priced_line_amount())
     rec = attach_totals(latest, totals, [ORDER_KEY]).withColumn(
         "has_amount_mismatch", flags.flag_amount_mismatch(F.col("total_amount"), F.col("computed_items_total"))
@@ -175,7 +175,7 @@ def late_order_exports(orders: DataFrame, max_delay_days: int = 7) -> DataFrame:
 
 def order_lifecycle_durations(orders: DataFrame) -> DataFrame:
     """Minutes from placing to ready to delivery for each order's newest state."""
-    latest = newest_orders(orders)
+    latest = newest_orders(orders, ("outlet_id", "order_placed_at", "order_ready_at", "order_delivered_at"))
     return latest.select(
         ORDER_KEY,
         "outlet_id",
@@ -213,7 +213,9 @@ def item_sales_by_menu_item(items: DataFrame, menu: DataFrame) -> DataFrame:
 
 def staff_order_activity(orders: DataFrame, staff: DataFrame) -> DataFrame:
     """Per staff member on the newest order states: orders, cancellations, first and last order."""
-    latest = newest_orders(orders).where(F.col("staff_id").isNotNull())
+    latest = newest_orders(orders, ("staff_id", "order_status", "order_placed_at")).where(
+        F.col("staff_id").isNotNull()
+    )
     per_staff = latest.groupBy("staff_id").agg(
         F.count_distinct(ORDER_KEY).alias("orders"),
         F.count_if(labels.normalize_status(F.col("order_status")) == F.lit("cancelled")).alias("cancelled_orders"),
@@ -227,7 +229,7 @@ def staff_order_activity(orders: DataFrame, staff: DataFrame) -> DataFrame:
 
 def outlet_category_mix(items: DataFrame, orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Per outlet and menu category: line rows, net units and distinct orders."""
-    latest = newest_orders(orders).select(ORDER_KEY, "outlet_id")
+    latest = newest_orders(orders, ("outlet_id",)).select(ORDER_KEY, "outlet_id")
     lines = items.select(ORDER_KEY, "item_id", "quantity").join(latest, [ORDER_KEY], "inner")
     lines = lines.join(menu.select("item_id", "category"), ["item_id"], "left")
     return lines.groupBy("outlet_id", "category").agg(
@@ -239,7 +241,8 @@ def outlet_category_mix(items: DataFrame, orders: DataFrame, menu: DataFrame) ->
 
 def guest_spend_by_currency(orders: DataFrame, guests: DataFrame) -> DataFrame:
     """Per registered guest and billing currency: orders, stated total, first and last order."""
-    latest = newest_orders(orders).join(guests.select("customer_id"), ["customer_id"], "left_semi")
+    needed = ("customer_id", "currency", "total_amount", "order_placed_at")
+    latest = newest_orders(orders, needed).join(guests.select("customer_id"), ["customer_id"], "left_semi")
     return latest.groupBy("customer_id", labels.normalize_code(F.col("currency")).alias("currency_code")).agg(
         F.count_distinct(ORDER_KEY).alias("orders"),
         F.sum("total_amount").cast("decimal(24,2)").alias("stated_total"),
@@ -260,7 +263,11 @@ def signup_cohort_retention(guests: DataFrame, orders: DataFrame) -> DataFrame:
         month_index(F.col("signup_at")).alias("signup_month_index"),
     )
     sizes = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    placed = newest_orders(orders).where(F.col("order_placed_at").isNotNull()).select("customer_id", "order_placed_at")
+    placed = (
+        newest_orders(orders, ("customer_id", "order_placed_at"))
+        .where(F.col("order_placed_at").isNotNull())
+        .select("customer_id", "order_placed_at")
+    )
     active = (
         placed.join(members, ["customer_id"], "inner")
         .select(
@@ -279,7 +286,7 @@ def signup_cohort_retention(guests: DataFrame, orders: DataFrame) -> DataFrame:
 def menu_price_deviation(items: DataFrame, orders: DataFrame, menu: DataFrame, currency: str = "INR") -> DataFrame:
     """Unit prices charged on orders billed in ``currency`` against each item's base price."""
     billed = (
-        newest_orders(orders)
+        newest_orders(orders, ("currency",))
         .where(labels.normalize_code(F.col("currency")) == F.lit(currency))
         .select(ORDER_KEY)
     )
@@ -332,7 +339,9 @@ def item_pair_counts(items: DataFrame) -> DataFrame:
 
 def approx_distinct_guests_per_outlet(orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Exact orders and estimated distinct registered guests per outlet and month."""
-    latest = newest_orders(orders).where(F.col("outlet_id").isNotNull() & F.col("order_placed_at").isNotNull())
+    latest = newest_orders(orders, ("outlet_id", "order_placed_at", "customer_id")).where(
+        F.col("outlet_id").isNotNull() & F.col("order_placed_at").isNotNull()
+    )
     return latest.groupBy("outlet_id", F.trunc(F.col("order_placed_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_id", rsd=relative_error).alias("guests"),
@@ -341,7 +350,7 @@ def approx_distinct_guests_per_outlet(orders: DataFrame, relative_error: float =
 
 def approx_prep_time_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact count and estimated median and 90th-percentile preparation minutes per outlet."""
-    latest = newest_orders(orders).where(
+    latest = newest_orders(orders, ("outlet_id", "order_placed_at", "order_ready_at")).where(
         F.col("outlet_id").isNotNull()
         & F.col("order_placed_at").isNotNull()
         & F.col("order_ready_at").isNotNull()

@@ -54,8 +54,17 @@ LINE_AUDIT_COLUMNS = (
 )
 
 
-def newest_orders(orders: DataFrame) -> DataFrame:
-    """Each order's newest exported state: the row with the greatest ``exported_at``."""
+def newest_orders(orders: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Each order's newest exported state: the row with the greatest ``exported_at``.
+
+    With ``columns``, only those (plus the key and ``exported_at``) are
+    carried through the aggregate, so the scan reads no others. Exports of
+    one order that share ``exported_at`` are whole-row equal, so pruning
+    first picks the same values.
+    """
+    if columns is not None:
+        keep = [ORDER_KEY, "exported_at", *[c for c in columns if c not in (ORDER_KEY, "exported_at")]]
+        orders = orders.select(*keep)
     return latest_versions(orders, [ORDER_KEY], "exported_at")
 
 

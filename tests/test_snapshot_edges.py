@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 
 from silverline.operators.snapshots import validity_intervals
-from silverline.plans.leads import diff_latest_snapshots, diff_leads, lead_change_history
+from silverline.plans.leads import diff_latest_snapshots, diff_leads, lead_change_history, lead_field_change_counts
 
 COLS = "Id string, FirstName string, LastName string, Company string, Email string, Phone string, Status string"
 OLD = [
@@ -95,3 +95,27 @@ def test_validity_intervals_break_on_change_and_gap(spark):
         if r.Id == "k"
     )
     assert runs == [("Closed", 3, 4, False), ("Closed", 5, None, True), ("Open", 1, 3, False)]
+
+
+def test_field_change_counts_per_column(spark):
+    # Made-up leads over three versions; "gone" skips the middle one, so it pairs with no version.
+    t1, t2, t3 = datetime(2025, 1, 1), datetime(2025, 1, 8), datetime(2025, 1, 15)
+    rows = [
+        (*OLD[i], t1) for i in range(len(OLD))
+    ] + [
+        (*NEW[i], t2) for i in range(len(NEW))
+    ] + [
+        ("same", "A", "B", None, None, None, "Won", t3),
+        ("same", "Z", "B", None, None, None, "Won", t3),
+        ("gone", "A", None, None, None, None, None, t1),
+        ("gone", "Q", None, None, None, None, None, t3),
+    ]
+    history = spark.createDataFrame(rows, COLS + ", snapshot_taken_at timestamp_ntz")
+    got = {(r.version, r.column_name): (r.paired_leads, r.changed_leads) for r in lead_field_change_counts(history).collect()}
+    # t1 to t2: same, edited, blanked, shifted, all-null and piped are paired (NULL Ids never pair).
+    # Status changed for edited; LastName for blanked, shifted and piped; FirstName for shifted and piped.
+    want_t2 = {"FirstName": 2, "LastName": 3, "Company": 0, "Email": 0, "Phone": 0, "Status": 1}
+    # t2 to t3: only "same" is paired; its least row there is ("A", "B", ..., "Won").
+    want_t3 = {"FirstName": 0, "LastName": 0, "Company": 0, "Email": 0, "Phone": 0, "Status": 1}
+    want = {(t2, c): (6, n) for c, n in want_t2.items()} | {(t3, c): (1, n) for c, n in want_t3.items()}
+    assert got == want
