@@ -37,7 +37,8 @@ def run_daily_refresh(spark: SparkSession, layout: DailyLayout, captured_at: dat
 
     ingest_layout = ingest.IngestLayout(layout.landing_root, layout.state_root)
     ingest.ingest_landed(spark, ingest_layout)
-    for row in ingest.load_report(spark, ingest_layout, ingest.logged_tables(spark, ingest_layout, ingest.EXPORT_TABLES)).collect():
+    logged = ingest.logged_tables(spark, ingest_layout, ingest.EXPORT_TABLES)
+    for row in ingest.load_report(spark, ingest_layout, logged).collect():
         summary.append(("ingest", row.table_name, int(row.rows_loaded)))
 
     orders = scan_table(spark, layout.raw_root, "pos_orders")
@@ -59,7 +60,9 @@ def run_daily_refresh(spark: SparkSession, layout: DailyLayout, captured_at: dat
     changes.withColumn("snapshot_taken_at", F.lit(stamp)).write.mode("append").parquet(
         f"{layout.silver_root}/lead_changes"
     )
-    for row in lead_plan.snapshot_change_summary(changes).collect():
+    stored = spark.read.parquet(f"{layout.silver_root}/lead_changes")
+    todays = stored.where(F.col("snapshot_taken_at") == F.lit(stamp).cast(stored.schema["snapshot_taken_at"].dataType))
+    for row in lead_plan.snapshot_change_summary(todays).collect():
         summary.append(("lead_diff", row.change_type, int(row.row_count)))
 
     payloads = scan_table(spark, layout.raw_root, "rate_payloads")
