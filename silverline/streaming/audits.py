@@ -100,13 +100,15 @@ def stream_daily_rates(payloads: DataFrame, state_root: str, published: str) ->
     Each micro-batch appends its fetches to a fetch log, then recomputes the
     winning fetch of every day it touches from the whole log and replaces just
     those days of the published table. A replayed batch only repeats fetches,
-    which cannot change a day's winner, so the result is exactly-once.
+    which cannot change a day's winner, so the result is exactly-once. The
+    log is partitioned by day, so each batch reads back only the days it
+    touched, not the whole history of fetches.
     """
     log_path = f"{state_root}/fetches"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         fetched = batch.select("base_code", "rate_date", "fetched_at", "payload")
-        fetched.write.mode("append").parquet(log_path)
+        fetched.write.mode("append").partitionBy("rate_date").parquet(log_path)
         days = fetched.select("rate_date").distinct()
         log = batch.sparkSession.read.schema(FETCH_LOG_SCHEMA).parquet(log_path)
         touched = log.join(F.broadcast(days), ["rate_date"], "left_semi")
