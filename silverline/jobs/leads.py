@@ -58,11 +58,12 @@ def snapshot_change_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def lead_change_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The latest diff rows of the smallest Id labelled UPDATE."""
-    changes = plan.diff_latest_snapshots(_history(spark, root))
+    history = _history(spark, root)
+    changes = plan.diff_latest_snapshots(history)
     first = changes.where(F.col("change_type") == F.lit(snap.UPDATE)).agg(F.min("Id")).first()[0]
     if first is None:
         return changes.limit(0)
-    return plan.lead_change_lookup(changes, first)
+    return plan.lookup_latest_change(history, first)
 
 
 def lead_status_transitions(spark: SparkSession, root: str) -> DataFrame:

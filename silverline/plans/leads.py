@@ -71,6 +71,21 @@ def lead_change_lookup(changes: DataFrame, lead_id: str) -> DataFrame:
     return changes.where(F.col("Id") == F.lit(lead_id))
 
 
+def lookup_latest_change(history: DataFrame, lead_id: str, strict: bool = False) -> DataFrame:
+    """The rows of one lead in the diff of the two newest snapshots.
+
+    Equal to filtering ``diff_latest_snapshots`` by the Id, but each snapshot
+    is filtered before the join: pairs only form between equal Ids and a NULL
+    Id never equals ``lead_id``, so no other lead can contribute a row. The
+    Id and version predicates both reach the Parquet scan.
+    """
+    older, newer = latest_pair(history)
+    one = F.col("Id") == F.lit(lead_id)
+    return diff_leads(
+        snap.snapshot_at(history, older, STAMP).where(one), snap.snapshot_at(history, newer, STAMP).where(one), strict
+    )
+
+
 def lead_status_transitions(changes: DataFrame) -> DataFrame:
     """Counts of (old, new) status pairs among updated leads."""
     return (

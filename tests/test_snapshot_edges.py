@@ -8,7 +8,13 @@ from datetime import datetime, timezone
 import pytest
 
 from silverline.operators.snapshots import validity_intervals
-from silverline.plans.leads import diff_latest_snapshots, diff_leads, lead_change_history, lead_field_change_counts
+from silverline.plans.leads import (
+    diff_latest_snapshots,
+    diff_leads,
+    lead_change_history,
+    lead_field_change_counts,
+    lookup_latest_change,
+)
 
 COLS = "Id string, FirstName string, LastName string, Company string, Email string, Phone string, Status string"
 OLD = [
@@ -119,3 +125,16 @@ def test_field_change_counts_per_column(spark):
     want_t3 = {"FirstName": 0, "LastName": 0, "Company": 0, "Email": 0, "Phone": 0, "Status": 1}
     want = {(t2, c): (6, n) for c, n in want_t2.items()} | {(t3, c): (1, n) for c, n in want_t3.items()}
     assert got == want
+
+
+def test_lookup_equals_filtered_diff(spark):
+    # Made-up leads: the OLD and NEW versions above, with "edited" listed twice in the newer one.
+    t1, t2 = datetime(2025, 2, 1), datetime(2025, 2, 8)
+    extra = [("edited", "A", "B", None, None, None, "Lost", t2)]
+    rows = [(*r, t1) for r in OLD] + [(*r, t2) for r in NEW] + extra
+    history = spark.createDataFrame(rows, COLS + ", snapshot_taken_at timestamp_ntz")
+    full = diff_latest_snapshots(history).collect()
+    for lead in {r[0] for r in OLD + NEW if r[0] is not None} | {"unknown"}:
+        want = Counter(tuple(r) for r in full if r.Id == lead)
+        got = Counter(tuple(r) for r in lookup_latest_change(history, lead).collect())
+        assert got == want, lead
