@@ -18,11 +18,15 @@ def publish_partitions(
 
     ``one_file_per_partition`` gathers each partition's rows into one task
     first; use it only for tables whose partitions are small, such as one day
-    of rates. Large tables write straight from their tasks, each task sorting
-    its rows by partition value.
+    of rates. Otherwise rows are rebalanced by partition value: adaptive
+    execution splits a hot partition across tasks and merges small ones, so
+    each partition gets a few files of a sensible size rather than one file
+    from every task that held one of its rows.
     """
     if one_file_per_partition:
         df = df.repartition(F.col(partition_by))
+    else:
+        df = df.hint("rebalance", partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
