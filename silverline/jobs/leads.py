@@ -86,6 +86,10 @@ def lead_field_change_counts(spark: SparkSession, root: str) -> DataFrame:
     return plan.lead_field_change_counts(_history(spark, root))
 
 
+def lead_reappearances(spark: SparkSession, root: str) -> DataFrame:
+    return plan.lead_reappearances(_history(spark, root))
+
+
 def duplicate_lead_keys(spark: SparkSession, root: str) -> DataFrame:
     return plan.duplicate_lead_keys(_history(spark, root))
 

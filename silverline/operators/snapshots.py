@@ -289,6 +289,31 @@ def column_change_counts(
     )
 
 
+def key_reappearances(history: DataFrame, keys: Sequence[str], stamp: str = "snapshot_taken_at") -> DataFrame:
+    """Keys that were absent from one or more versions and then present again.
+
+    One row per return: the key, the version it was last seen in before the
+    gap, the version it came back in and how many versions it missed. The
+    history is first reduced to distinct (key, version) pairs, map-side, so
+    the window by key holds at most one row per version.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    versions = snapshot_versions(history, stamp).select(
+        stamp, F.row_number().over(Window.orderBy(stamp)).alias("_vno")
+    )
+    seen = history.where(present).select(*keys, stamp).distinct().join(F.broadcast(versions), [stamp], "inner")
+    w = Window.partitionBy(*keys).orderBy("_vno")
+    gaps = seen.select(
+        *keys,
+        F.lag(stamp).over(w).alias("last_seen_at"),
+        F.col(stamp).alias("returned_at"),
+        (F.col("_vno") - F.lag("_vno").over(w) - 1).alias("versions_absent"),
+    )
+    return gaps.where(F.col("versions_absent") > 0)
+
+
 def append_snapshot(stamped: DataFrame, history_path: str, fmt: str = "parquet") -> None:
     """Append a stamped copy, every column, to the history stored at ``history_path``.
 

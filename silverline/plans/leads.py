@@ -132,6 +132,17 @@ def lead_field_change_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def lead_reappearances(history: DataFrame) -> DataFrame:
+    """Leads missing from one or more snapshots that later came back.
+
+    Such a lead is labelled DELETE in one diff and INSERT in a later one; a
+    return usually points at a gap in the export rather than a real deletion.
+    """
+    return snap.key_reappearances(history, LEAD_KEY, STAMP).select(
+        "Id", "last_seen_at", "returned_at", F.col("versions_absent").cast("int").alias("versions_absent")
+    )
+
+
 def duplicate_lead_keys(history: DataFrame) -> DataFrame:
     """Per version, Ids on more than one row, and NULL Ids."""
     return snap.key_violations(history, LEAD_KEY, STAMP)

@@ -13,6 +13,7 @@ from silverline.plans.leads import (
     diff_leads,
     lead_change_history,
     lead_field_change_counts,
+    lead_reappearances,
     lookup_latest_change,
 )
 
@@ -138,3 +139,20 @@ def test_lookup_equals_filtered_diff(spark):
         want = Counter(tuple(r) for r in full if r.Id == lead)
         got = Counter(tuple(r) for r in lookup_latest_change(history, lead).collect())
         assert got == want, lead
+
+
+def test_reappearances(spark):
+    # Made-up leads over four versions: "back" misses one, "late" misses two, "twice" is listed twice,
+    # "gone" never returns and a NULL Id is never counted.
+    t = [datetime(2025, 3, d) for d in (1, 2, 3, 4)]
+    present = {
+        "back": (0, 2),
+        "late": (0, 3),
+        "twice": (0, 0, 1, 2, 3),
+        "gone": (0, 1),
+        None: (0, 2),
+    }
+    rows = [(lead, "A", "B", None, None, None, "Open", t[i]) for lead, idx in present.items() for i in idx]
+    history = spark.createDataFrame(rows, COLS + ", snapshot_taken_at timestamp_ntz")
+    got = sorted(tuple(r) for r in lead_reappearances(history).collect())
+    assert got == [("back", t[0], t[2], 1), ("late", t[0], t[3], 2)]
