@@ -105,15 +105,19 @@ def diff_snapshots(
     """Change set between two versions of a table.
 
     Each side is reduced to its keys, a fingerprint (or, when ``strict``, the
-    tracked values) and the carried column before the full outer join, so the
-    shuffle moves only what the comparison needs. By default the fingerprint
-    skips NULLs, so a value moving into a neighbouring NULL column reads
-    UNCHANGED; ``strict`` compares values with NULL equal only to NULL.
-    ``pair_keys`` are extra join keys that both sides already carry.
-
-    Rows with a NULL key never pair, so they skip the join and come out as
-    DELETE (old side) or INSERT (new side): NULL keys would otherwise all hash
-    to one shuffle partition.
+    tracked values) and the carried column before any join, so the shuffle
+    moves only what the comparison needs. By default the fingerprint skips
+    NULLs, so a value moving into a neighbouring NULL column reads UNCHANGED;
+    ``strict`` compares values with NULL equal only to NULL. ``pair_keys`` are
+    extra join keys that both sides already carry.
+
+    Rows of equal key pair every old row with every new one. Pairs come from
+    an inner join and unpaired rows from two anti joins on the keys alone,
+    rather than one full outer join: adaptive execution can split a hot key's
+    partition for these join types, so a key held by a large share of rows is
+    paired across many tasks instead of one. Rows with a NULL key never pair,
+    so they skip the joins and come out as DELETE (old side) or INSERT (new
+    side): NULL keys would otherwise all hash to one shuffle partition.
     """
     join_keys = [*pair_keys, *keys]
     keyed = F.lit(True)
@@ -122,21 +126,24 @@ def diff_snapshots(
     o = _side(old, join_keys, tracked, carry, "old", strict)
     n = _side(new, join_keys, tracked, carry, "new", strict)
     low = carry.lower()
-    joined = o.where(keyed).join(n.where(keyed), join_keys, "full")
+    o_keyed, n_keyed = o.where(keyed), n.where(keyed)
     change = classify_change(F.col("old_present"), F.col("new_present"), _differs(tracked, strict))
-    paired = joined.select(
-        *join_keys,
-        F.col(f"old_{low}").alias(f"old_{low}"),
-        F.col(f"new_{low}").alias(f"new_{low}"),
-        change.alias("change_type"),
+    paired = o_keyed.join(n_keyed, join_keys, "inner").select(
+        *join_keys, f"old_{low}", f"new_{low}", change.alias("change_type")
     )
-    lone_old = o.where(~keyed).select(
-        *join_keys, f"old_{low}", F.lit(None).cast("string").alias(f"new_{low}"), F.lit(DELETE).alias("change_type")
+    no_new = F.lit(None).cast("string").alias(f"new_{low}")
+    no_old = F.lit(None).cast("string").alias(f"old_{low}")
+    deleted = (
+        o_keyed.join(n_keyed.select(*join_keys), join_keys, "left_anti")
+        .unionByName(o.where(~keyed))
+        .select(*join_keys, f"old_{low}", no_new, F.lit(DELETE).alias("change_type"))
     )
-    lone_new = n.where(~keyed).select(
-        *join_keys, F.lit(None).cast("string").alias(f"old_{low}"), f"new_{low}", F.lit(INSERT).alias("change_type")
+    inserted = (
+        n_keyed.join(o_keyed.select(*join_keys), join_keys, "left_anti")
+        .unionByName(n.where(~keyed))
+        .select(*join_keys, no_old, f"new_{low}", F.lit(INSERT).alias("change_type"))
     )
-    return paired.unionByName(lone_old).unionByName(lone_new)
+    return paired.unionByName(deleted).unionByName(inserted)
 
 
 def consecutive_diffs(
