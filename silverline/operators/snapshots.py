@@ -30,6 +30,15 @@ def snapshot_versions(history: DataFrame, stamp: str = "snapshot_taken_at") -> D
     return history.select(stamp).distinct()
 
 
+def numbered_versions(history: DataFrame, stamp: str = "snapshot_taken_at") -> DataFrame:
+    """The distinct stamps numbered 1, 2, ... oldest first, as ``_vno``.
+
+    The window runs over one row per capture, never over the history's rows,
+    so the result is small enough to broadcast to every task.
+    """
+    return snapshot_versions(history, stamp).select(stamp, F.row_number().over(Window.orderBy(stamp)).alias("_vno"))
+
+
 def snapshot_timeline(history: DataFrame, stamp: str = "snapshot_taken_at") -> DataFrame:
     """Versions oldest first with their row counts and a 1-based version number.
 
@@ -191,9 +200,7 @@ def _key_states(history: DataFrame, keys: Sequence[str], tracked: Sequence[str],
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    versions = snapshot_versions(history, stamp).select(
-        stamp, F.row_number().over(Window.orderBy(stamp)).alias("_vno")
-    )
+    versions = numbered_versions(history, stamp)
     states = (
         history.where(present)
         .groupBy(*keys, stamp)
@@ -307,9 +314,7 @@ def key_reappearances(history: DataFrame, keys: Sequence[str], stamp: str = "sna
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    versions = snapshot_versions(history, stamp).select(
-        stamp, F.row_number().over(Window.orderBy(stamp)).alias("_vno")
-    )
+    versions = numbered_versions(history, stamp)
     seen = history.where(present).select(*keys, stamp).distinct().join(F.broadcast(versions), [stamp], "inner")
     w = Window.partitionBy(*keys).orderBy("_vno")
     gaps = seen.select(
