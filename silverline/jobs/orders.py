@@ -21,7 +21,7 @@ def clean_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_latest_orders(spark: SparkSession, root: str) -> DataFrame:
     """The order audit over each order's newest exported state."""
-    latest = plan.newest_orders(_t(spark, root, "pos_orders"))
+    latest = plan.newest_orders(_t(spark, root, "pos_orders"), plan.AUDIT_INPUT_COLUMNS)
     return plan.audit_orders(latest, _t(spark, root, "order_items"), _t(spark, root, "outlets"))
 
 

@@ -32,6 +32,19 @@ ORDER_AUDIT_COLUMNS = (
     "has_amount_mismatch",
 )
 
+# Order columns the audit reads; the newest-version step can drop the rest first.
+AUDIT_INPUT_COLUMNS = (
+    "order_id",
+    "outlet_id",
+    "order_type",
+    "order_status",
+    "order_placed_at",
+    "order_ready_at",
+    "order_delivered_at",
+    "currency",
+    "total_amount",
+)
+
 # The five order flags and the two line flags, by column name.
 ORDER_FLAGS = (
     "has_missing_placed_time",
