@@ -48,7 +48,13 @@ def merge_newest(
     batch_id: str,
     buckets: int = 64,
 ) -> None:
-    """Merge ``batch`` into the table at ``store`` as one commit."""
+    """Merge ``batch`` into the table at ``store`` as one commit.
+
+    ``buckets`` is the unit of rewrite: a batch rewrites every bucket it
+    touches, so a batch spread over all keys rewrites the whole table. Choose
+    it so one bucket is a modest share of the table (thousands for a very
+    large one); it is fixed once the store exists.
+    """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = latest_versions(batch, keys, order_by).withColumn(BUCKET, bucket)
     current = _read_or_none(spark, f"{store}/data")
