@@ -39,6 +39,17 @@ def committed_batches(spark: SparkSession, store: str) -> set[str]:
     return set() if log is None else {r[0] for r in log.collect()}
 
 
+def _check_layout(spark: SparkSession, store: str, buckets: int) -> None:
+    """Record the bucket count of a new store, or check it against the recorded one."""
+    layout = _read_or_none(spark, f"{store}/_layout", "buckets int")
+    if layout is None:
+        spark.createDataFrame([(buckets,)], "buckets int").write.mode("errorifexists").parquet(f"{store}/_layout")
+        return
+    recorded = layout.first()[0]
+    if recorded != buckets:
+        raise ValueError(f"the store at {store} uses {recorded} buckets; this merge asked for {buckets}")
+
+
 def merge_newest(
     spark: SparkSession,
     batch: DataFrame,
@@ -53,8 +64,11 @@ def merge_newest(
     ``buckets`` is the unit of rewrite: a batch rewrites every bucket it
     touches, so a batch spread over all keys rewrites the whole table. Choose
     it so one bucket is a modest share of the table (thousands for a very
-    large one); it is fixed once the store exists.
+    large one). The count is recorded with the store on its first merge, and
+    a merge with another count is refused: it would file a key's rows under
+    two buckets and keep both.
     """
+    _check_layout(spark, store, buckets)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = latest_versions(batch, keys, order_by).withColumn(BUCKET, bucket)
     current = _read_or_none(spark, f"{store}/data")

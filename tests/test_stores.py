@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from silverline.jobs.orders import audited_orders_by_day, publish_orders
@@ -81,3 +82,11 @@ def test_merge_keeps_newest_and_ignores_order_and_repeats(spark, scratch):
     assert _rows(forward, spark) == want
     assert _rows(backward, spark) == want
     assert merge.committed_batches(spark, forward) == {"batch0", "batch1", "batch2", "again"}
+
+
+def test_merge_refuses_another_bucket_count(spark, scratch):
+    store = os.path.join(scratch, "s")
+    merge.merge_newest(spark, spark.createDataFrame([(1, "a", d(1))], ROWS), store, ["k"], "at", "b0", buckets=4)
+    with pytest.raises(ValueError, match="4 buckets"):
+        merge.merge_newest(spark, spark.createDataFrame([(1, "b", d(2))], ROWS), store, ["k"], "at", "b1", buckets=8)
+    assert _rows(store, spark) == [(1, "a", d(1))]
