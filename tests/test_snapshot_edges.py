@@ -156,3 +156,12 @@ def test_reappearances(spark):
     history = spark.createDataFrame(rows, COLS + ", snapshot_taken_at timestamp_ntz")
     got = sorted(tuple(r) for r in lead_reappearances(history).collect())
     assert got == [("back", t[0], t[2], 1), ("late", t[0], t[3], 2)]
+
+
+def test_field_change_counts_report_zeros_when_nothing_pairs(spark):
+    # Made-up leads: the second version replaces every lead, so no lead is compared.
+    t1, t2 = datetime(2025, 4, 1), datetime(2025, 4, 8)
+    rows = [("p", "A", None, None, None, None, "Open", t1), ("q", "A", None, None, None, None, "Open", t2)]
+    history = spark.createDataFrame(rows, COLS + ", snapshot_taken_at timestamp_ntz")
+    got = sorted((r.version, r.column_name, r.paired_leads, r.changed_leads) for r in lead_field_change_counts(history).collect())
+    assert got == sorted((t2, c, 0, 0) for c in ("FirstName", "LastName", "Company", "Email", "Phone", "Status"))
