@@ -1,11 +1,13 @@
-"""Connected components of a graph given as node-to-key links.
-
-Two nodes are connected when they share a key; components follow links
-transitively. Labels are propagated as minima through the keys until no label
-changes: every round is two aggregates and two equi-joins, so a key shared by
-a large share of all nodes is reduced by map-side partial aggregation and, in
-the join, split by adaptive skew handling; no group is ever collected. The
-labels are checkpointed each round to cut the lineage.
+"""Connected components of graphs held as DataFrames.
+
+Components are found by local contraction: in every round each node is merged
+into the neighbour (or itself) that comes first in a fresh random order, and
+the links are rewritten between the merged nodes. A round removes a constant
+share of the nodes on average whatever the shape of the graph, so rounds grow
+with the logarithm of the number of nodes, also for one long chain. Rounds are
+aggregates with map-side partial steps and equi-joins that adaptive execution
+can split, so a key or node shared by a large part of all rows is no hot spot.
+Each round is checkpointed to cut the lineage and to survive lost executors.
 """
 
 from __future__ import annotations
@@ -14,31 +16,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame, node: str, key: str, max_rounds: int = 200) -> DataFrame:
-    """Map every node that appears in ``links`` to the least node of its component.
+def _merge_targets(pairs: DataFrame, order: int) -> DataFrame:
+    """For every node of ``pairs``, the first of it and its neighbours in a random order."""
+    both = pairs.select("_a", "_b").unionAll(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
+    ranked = F.struct(F.xxhash64(F.col("_b"), F.lit(order)), F.col("_b").alias("node"))
+    own = F.struct(F.xxhash64(F.col("_a"), F.lit(order)), F.col("_a").alias("node"))
+    first = both.groupBy("_a").agg(F.min(ranked).alias("_best"))
+    return first.select(F.col("_a").alias("_n"), F.least(own, F.col("_best"))["node"].alias("_to"))
+
 
-    ``links`` holds (node, key) pairs; nodes must be comparable. Returns
-    (node, component). The number of rounds grows with the longest chain of
-    links, not with the data size.
+def linked_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Map every node of the links ``left``-``right`` to the least node of its component.
+
+    Returns (node, component), one row per node. Links with a NULL end are
+    ignored; a node linked only to itself is a component of one.
     """
-    edges = links.select(F.col(node).alias("_n"), F.col(key).alias("_k")).distinct().checkpoint()
-    labels = edges.select("_n").distinct().withColumn("_label", F.col("_n")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, ["_n"]).groupBy("_k").agg(F.min("_label").alias("_kmin"))
-        offered = edges.join(key_min, ["_k"]).groupBy("_n").agg(F.min("_kmin").alias("_offer"))
-        updated = (
-            labels.join(offered, ["_n"], "left")
-            .select(
-                "_n",
-                F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_label"),
-                (F.col("_offer") < F.col("_label")).alias("_moved"),
-            )
+    ends = pairs.select(F.col(left).alias("_a"), F.col(right).alias("_b")).where("_a IS NOT NULL AND _b IS NOT NULL")
+    links = ends.select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b")).distinct().checkpoint()
+    merges: list[DataFrame] = []
+    while not merges or not links.isEmpty():
+        merged = _merge_targets(links, len(merges)).checkpoint()
+        merges.append(merged)
+        links = (
+            links.join(merged.select(F.col("_n").alias("_a"), F.col("_to").alias("_ta")), ["_a"])
+            .join(merged.select(F.col("_n").alias("_b"), F.col("_to").alias("_tb")), ["_b"])
+            .where("_ta <> _tb")
+            .select(F.least("_ta", "_tb").alias("_a"), F.greatest("_ta", "_tb").alias("_b"))
+            .distinct()
             .checkpoint()
         )
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("_n", "_label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("_n").alias(node), F.col("_label").alias("component"))
+    final = merges.pop()
+    while merges:
+        later = final.select(F.col("_n").alias("_to"), F.col("_to").alias("_last"))
+        final = merges.pop().join(later, ["_to"], "left").select("_n", F.coalesce("_last", "_to").alias("_to"))
+    least = final.groupBy("_to").agg(F.min("_n").alias("component"))
+    return final.join(least, ["_to"]).select(F.col("_n").alias("node"), "component")
+
+
+def connected_components(links: DataFrame, node: str, key: str) -> DataFrame:
+    """Map every node that appears in ``links`` to the least node of its component.
+
+    ``links`` holds (node, key) pairs; two nodes are connected when they share
+    a key, and components follow links transitively. Nodes must be comparable.
+    Returns (node, component). A key's nodes are linked to its least node, so
+    the links are no more than the pairs given.
+    """
+    known = links.select(F.col(node).alias("_n"), F.col(key).alias("_k")).where("_n IS NOT NULL AND _k IS NOT NULL")
+    least = known.groupBy("_k").agg(F.min("_n").alias("_least"))
+    labels = linked_components(known.join(least, ["_k"]), "_n", "_least")
+    return labels.select(F.col("node").alias(node), "component")
