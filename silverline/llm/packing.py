@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -33,14 +34,17 @@ PIECES = (
 
 #: How the rank vocabulary splits text before merging, as its publisher states it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Look-ahead only matters after white space of two characters or more; other texts split faster without it.
+PLAIN_SPLIT = SPLIT.replace(r"|\s+(?!\S)", "")
+SPACES = re.compile(r"\s\s")
 SPECIAL_TEXT = "<|endoftext|>"
 DOCUMENT_END = 1
 
 #: Cost, in tokens of padding, of a cut inside a document.
 SENTENCE_CUT = 4
 HARD_CUT = 24
-#: Without a sentence end for so many tokens, a cut inside the sentence is offered.
-LONGEST_UNCUT = 128
+#: Cuts within sentences are offered every so many tokens.
+HARD_CUT_STEP = 64
 BLOCK_TOKENS = 1 << 20
 
 
@@ -52,7 +56,10 @@ class Vocabulary:
 
         pairs = [line.split() for line in ranks.splitlines() if line]
         merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        self.spaced, self.plain = (
+            tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=merges, special_tokens={})
+            for split in (SPLIT, PLAIN_SPLIT)
+        )
         self.tokenizer = tokenizer
         self.ends_sentence = np.zeros(max(merges.values()) + 2, dtype=bool)
         for token, rank in merges.items():
@@ -69,7 +76,8 @@ class Vocabulary:
         if SPECIAL_TEXT in text:
             found = self.full.encode(text, add_special_tokens=False).ids
         else:
-            found = self.encoding.encode_to_numpy(text, disallowed_special=())
+            encoding = self.spaced if SPACES.search(text) else self.plain
+            found = encoding.encode_to_numpy(text, disallowed_special=())
         return np.append(found, DOCUMENT_END).astype("<u4")
 
 
@@ -120,16 +128,12 @@ class _Packer:
 
     def _cuts(self) -> list[int]:
         ids = np.concatenate([p[2] for p in self.parts])
-        document_ends = np.cumsum([len(p[2]) for p in self.parts])
-        sentence_ends = np.flatnonzero(self.vocabulary.ends_sentence[ids]) + 1
-        known = np.union1d(np.append(document_ends, 0), sentence_ends)
-        step = min(LONGEST_UNCUT, self.size)
-        gaps = np.diff(known)
-        inside = [np.arange(known[k] + step, known[k + 1], step) for k in np.flatnonzero(gaps > step)]
-        places = np.union1d(known, np.concatenate(inside)) if inside else known
-        costs = np.full(len(places), HARD_CUT)
-        costs[np.searchsorted(places, sentence_ends)] = SENTENCE_CUT
-        costs[np.searchsorted(places, document_ends)] = 0
+        cost = np.full(len(ids) + 1, -1, dtype=np.int8)
+        cost[:: min(HARD_CUT_STEP, self.size)] = HARD_CUT
+        cost[1:][self.vocabulary.ends_sentence[ids]] = SENTENCE_CUT
+        cost[np.cumsum([0, *(len(p[2]) for p in self.parts)])] = 0
+        places = np.flatnonzero(cost >= 0)
+        costs = cost[places]
         return choose_cuts(places, costs, self.size)
 
     def pack(self, final: bool) -> Iterator[tuple]:

@@ -34,7 +34,7 @@ def test_cuts_cost_no_more_than_any_other_choice():
 
 
 def test_every_token_lies_in_one_piece(spark):
-    texts = ["", None, "One. Two!\nThree", "word " * 4000, "<|endoftext|> é 漢字 \x00", "a. " * 900, "One. Two!\nThree"]
+    texts = ["", None, "One. Two!\nThree", "word " * 4000, "a  b \n c\t\td \u3000 e ", "<|endoftext|> é 漢字 \x00", "a. " * 900, "One. Two!\nThree"]
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(0, "", "again")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(2)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
