@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from silverline.llm.packing import pack_sequences
+from silverline.llm.quality import learn_quality, quality_scores
+from silverline.llm.samples import held_out
 from silverline.llm.simhash import near_duplicates
+from silverline.llm.toxicity import learn_toxicity, toxicity_scores
 from silverline.sources.tables import scan_table
 
 
@@ -17,3 +21,23 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near copies."""
     return near_duplicates(scan_table(spark, root, "documents"))
+
+
+def scored_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score; 0.3 and more is predicted good."""
+    documents = scan_table(spark, root, "documents")
+    model = learn_quality(documents, scan_table(spark, root, "labels"))
+    return _predicted(quality_scores(documents, model), 0.3)
+
+
+def scored_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score; 0.5 and more is predicted toxic."""
+    documents = scan_table(spark, root, "documents")
+    model = learn_toxicity(documents, scan_table(spark, root, "labels"))
+    return _predicted(toxicity_scores(documents, model), 0.5)
+
+
+def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
