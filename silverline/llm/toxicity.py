@@ -19,7 +19,6 @@ texts are scored by looking up that table.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -163,29 +162,29 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 160, roun
     """Learn from texts labelled 1 (toxic) or 0. Without examples of both, every score is 0.5 or less."""
     if not len(texts) or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, 0.0 if len(texts) and toxic.min() else -30.0)
-    bags: list[set[bytes]] = []
-    pairs: set[tuple[bytes, bytes]] = set()
+    number: dict[bytes, int] = {}
+    members: list[np.ndarray] = []
+    pairs: set[tuple[int, int]] = set()
     for text, bad in zip(texts, toxic):
         codes, starts, _ = next((words_of(*b) for b in byte_blocks([text])))
         raw, ends = codes.tobytes(), [*starts.tolist()[1:], len(codes)]
-        words = [raw[a:b] for a, b in zip(starts.tolist(), ends)]
-        bags.append({w for w in words if len(w) > 3})
+        words = [number.setdefault(raw[a:b], len(number)) for a, b in zip(starts.tolist(), ends) if b - a > 3]
+        members.append(np.unique(np.array(words, np.int32)))
         if bad:
-            pairs.update(zip(words, words[1:] + [b""]))
-    clean = Counter(w for bag, y in zip(bags, toxic) if not y for w in bag)
+            pairs.update(zip(words, [*words[1:], -1]))
+    vocabulary = list(number)
+    clean = np.bincount(np.concatenate([own for own, y in zip(members, toxic) if not y]), minlength=len(number))
     # Words are told by the number of words that follow them, which copies of a text don't raise.
-    shown = Counter(w for w, _ in pairs if len(w) > 3 and not clean[w])
-    telling = [w for w, _ in sorted(shown.items(), key=lambda x: (-x[1], x[0]))[: landmarks // 2]]
-    usual = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0]))[: landmarks - len(telling)]]
-    marks = telling + usual
+    shown = np.bincount(np.array([a for a, _ in pairs], int), minlength=len(number)) * (clean == 0)
+    if not shown.any():
+        return ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, -30.0)
+    telling = [k for k in np.argsort(-shown, kind="stable")[: landmarks // 2] if shown[k]]
+    usual = [k for k in np.argsort(-clean, kind="stable")[: landmarks - len(telling)] if clean[k]]
+    marks = [vocabulary[k] for k in telling + usual]
     gram = _kernel_to(marks, marks)
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
-    vocabulary = sorted(set().union(*bags))
-    number = {w: k for k, w in enumerate(vocabulary)}
-    features = _kernel_to(marks, vocabulary) @ whiten
-    members = [np.array([number[w] for w in bag], int) for bag in bags]
-    weight = np.array([shown[w] for w in vocabulary], float)
+    weight = shown.astype(float)
     weight[weight < min(2, weight.max())] = 0  # most words seen once are as rare in clean texts
     for _ in range(rounds):
         tops = [own[weight[own] >= weight[own].max() / 2] for own, y in zip(members, toxic) if y and len(own)]
@@ -193,16 +192,19 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 160, roun
         hard = [own[np.argsort(-weight[own])[:6]] for own, y in zip(members, toxic) if not y and len(own)]
         some = [own[:: max(1, len(own) // 6)] for own, y in zip(members, toxic) if not y and len(own)]
         against = np.unique(np.concatenate([*hard, *some]))
-        chosen = np.concatenate([tops, against])
-        sign = np.append(np.ones(len(tops)), -np.ones(len(against)))
-        fitted = _fit_hinge(features[chosen], sign)
-        weight = features @ fitted[:-1] + fitted[-1]
-    table = np.zeros(1 << 20, np.float32)
-    share = whiten @ fitted[:-1] / word_norms(np.array([len(m) for m in marks]))
-    for mark, part in zip(marks, share):
-        for subsequence, inside, decay in subsequences(np.frombuffer(mark, np.uint8), np.array([0])):
-            np.add.at(table, subsequence[inside], part * decay)
-    model = ToxicityModel(table, 1.0, 0.0)
+        features = _kernel_to(marks, [vocabulary[k] for k in np.concatenate([tops, against])]) @ whiten
+        fitted = _fit_hinge(features, np.repeat([1, -1], [len(tops), len(against)]))
+        table = np.zeros(1 << 20, np.float32)
+        share = whiten @ fitted[:-1] / word_norms(np.array([len(m) for m in marks]))
+        for mark, part in zip(marks, share):
+            for subsequence, inside, decay in subsequences(np.frombuffer(mark, np.uint8), np.array([0])):
+                np.add.at(table, subsequence[inside], part * decay)
+        model = ToxicityModel(table, 1.0, 0.0)
+        parts = [vocabulary[k : k + 50_000] for k in range(0, len(vocabulary), 50_000)]
+        values = [
+            model.word_values(np.frombuffer(b"".join(p), np.uint8), np.cumsum([0, *map(len, p)])[:-1]) for p in parts
+        ]
+        weight = np.concatenate(values) + fitted[-1]
     top = model.top_values(texts)
     low, high = np.quantile(top[toxic == 0], 0.995), np.quantile(top[toxic == 1], 0.02)
     spread = max(abs(high - low), 1e-6)

@@ -46,7 +46,7 @@ def test_kernel_is_the_weighted_count_of_shared_subsequences():
                 found[key] = found.get(key, 0) + toxicity.DECAY ** (places[3] - places[0] - 3)
         return found
 
-    words = [b"\x1fabcabcd", b"\x1fabxcd", b"\x1fbcd", b"\x1fqqqqqqq"]
+    words = [b"\x1f\1\2\3\1\2\3\4", b"\x1f\1\2\x18\3\4", b"\x1f\2\3\4", b"\x1f\7\7\7\7\7\7\7"]
     norms = toxicity.word_norms(np.array([len(w) for w in words]))
     want = [[sum(v * plain(b).get(k, 0) for k, v in plain(a).items()) for b in words] for a in words]
     assert np.allclose(toxicity._kernel_to(words, words), want / norms[:, None] / norms, atol=1e-5)
