@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.llm.decontamination import contained_passages
+from silverline.llm.licenses import license_notices
 from silverline.llm.packing import pack_sequences
+from silverline.llm.pii import KINDS, learn_tagger, personal_data
 from silverline.llm.quality import learn_quality, quality_scores
 from silverline.llm.samples import held_out
 from silverline.llm.simhash import near_duplicates
@@ -23,6 +26,48 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(scan_table(spark, root, "documents"))
 
 
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's licence phrases, labels and how completely its best notice stands there."""
+    found = license_notices(scan_table(spark, root, "documents"))
+
+    def joined(*arrays: str) -> Column:
+        labels = [F.transform(a, lambda x: x["label"]) for a in arrays]
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*labels))), ",")
+
+    shares = F.transform(F.concat("phrases", "notices"), lambda x: x["share"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.get("phrases", F.lit(0))["word"].cast("long").alias("first_word"),
+        F.try_element_at("phrases", F.lit(-1))["word"].cast("long").alias("last_word"),
+        joined("phrases").alias("base_labels"),
+        joined("phrases", "notices").alias("labels"),
+        F.coalesce(F.array_max(shares), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's spans of personal data as text, and a digest of those found by rules."""
+    documents = scan_table(spark, root, "documents")
+    found = personal_data(documents, learn_tagger(documents))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("rule_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in KINDS
+    ]
+    digest = F.sha2(joined("rule_spans").cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that contains a benchmark passage, with the passage."""
+    return contained_passages(scan_table(spark, root, "documents"), scan_table(spark, root, "benchmark"))
+
+
 def scored_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score; 0.3 and more is predicted good."""
     documents = scan_table(spark, root, "documents")
