@@ -13,12 +13,12 @@ once after training, and texts are scored by averaging those numbers.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from silverline.llm.samples import GAP, byte_blocks, labelled_sample, score_rows
+from silverline.llm.samples import GAP, byte_blocks, labelled_sample, score_column
 
 BUCKET_BITS = 17
 DIMENSIONS = 12
@@ -107,8 +107,10 @@ def fit_quality(texts: list[str], good: np.ndarray, epochs: int = 8, rate: float
     return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), float(offset[1] - offset[0]))
 
 
-def _score(shared, texts: list[str | None]) -> np.ndarray:
-    return shared.value.score(texts)
+def quality_score(spark: SparkSession, model: QualityModel, text: str = "text") -> Column:
+    """A column with the score of each row's text, for use in any select or filter."""
+    shared = spark.sparkContext.broadcast(model)
+    return score_column(lambda texts: shared.value.score(texts), text)
 
 
 def quality_scores(documents: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -118,8 +120,8 @@ def quality_scores(documents: DataFrame, model: QualityModel, doc_id: str = "doc
     score that the model gives without evidence. Repeated rows are scored
     each; no rows give none.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return score_rows(documents, partial(_score, shared), doc_id, text)
+    score = quality_score(documents.sparkSession, model, text)
+    return documents.select(F.col(doc_id).alias("doc_id"), score.alias("score"))
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> QualityModel:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,13 +56,7 @@ def byte_blocks(texts: list[str | None], size: int = 1 << 21) -> Iterator[tuple[
             held, total = [], 0
 
 
-def score_rows(documents: DataFrame, score, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, score) of every row; ``score`` takes a list of texts and gives an array of floats."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.asarray(score(batch.column(1).to_pylist()), dtype=np.float64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["doc_id", "score"])
-
-    texts = documents.select(F.col(doc_id).alias("doc_id").cast("long"), F.col(text).alias("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id long, score double")
+def score_column(score: Callable[[list[str | None]], np.ndarray], text: str) -> Column:
+    """A column of numbers that ``score`` gives for batches of texts."""
+    scored = F.pandas_udf(lambda texts: pd.Series(score(texts.tolist()), dtype="float64"), "double")
+    return scored(F.col(text).cast("string"))

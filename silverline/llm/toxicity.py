@@ -21,13 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from silverline.llm.samples import byte_blocks, labelled_sample, score_rows
+from silverline.llm.samples import byte_blocks, labelled_sample, score_column
 
 START = 31
 #: Letters between the first and the last of a subsequence count against it by this factor each.
@@ -212,8 +212,10 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 160, roun
     return ToxicityModel(table, 6 / spread, -6 * middle / spread)
 
 
-def _score(shared, texts: list[str | None]) -> np.ndarray:
-    return shared.value.score(texts)
+def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
+    """A column with the score of each row's text, for use in any select or filter."""
+    shared = spark.sparkContext.broadcast(model)
+    return score_column(lambda texts: shared.value.score(texts), text)
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,8 +224,8 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel, doc_id: str = "d
     A text without words, NULL and empty ones among them, counts as one whose
     words are neutral. Repeated rows are scored each; no rows give none.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return score_rows(documents, partial(_score, shared), doc_id, text)
+    score = toxicity_score(documents.sparkSession, model, text)
+    return documents.select(F.col(doc_id).alias("doc_id"), score.alias("score"))
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
