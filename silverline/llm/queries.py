@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from silverline.llm.decontamination import contained_passages
 from silverline.llm.licenses import license_notices
 from silverline.llm.packing import pack_sequences
+from silverline.llm.passages import repeated_passages
 from silverline.llm.pii import KINDS, learn_tagger, personal_data
 from silverline.llm.quality import learn_quality, quality_scores
 from silverline.llm.samples import held_out
@@ -26,6 +27,13 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(scan_table(spark, root, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What of every document is left once passages of 100 bytes that occur earlier are removed."""
+    return repeated_passages(scan_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Every document's licence phrases, labels and how completely its best notice stands there."""
     found = license_notices(scan_table(spark, root, "documents"))
@@ -55,12 +63,11 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("rule_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in KINDS
-    ]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("rule_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     digest = F.sha2(joined("rule_spans").cast("binary"), 256)
-    return found.select("doc_id", *counts, digest.alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), digest.alias("base_sha256"), joined("spans").alias("spans"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
