@@ -33,6 +33,8 @@ GRAM = 32
 BLOCK = 1 << 21
 #: Strings that are put in suffix order at once, at least; all of an anchor's are.
 SORTED = 200_000
+#: Stands for a missing id.
+NO_ID = -(1 << 63)
 _STRETCH = "anchor long, digest int, doc_id long, start int, count int"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.int64).view(np.uint64)
@@ -270,12 +272,11 @@ def repeated_passages(
     document count as one document and get a row each; different texts must
     have different ids.
     """
-    texts = documents.select(
-        F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")
-    )
+    # Both joins below take the same rows by the same key, so their texts are shuffled once.
+    key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id")
+    texts = documents.select(key, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     checkpoint_root(documents.sparkSession)
-    named = texts.where("doc_id IS NOT NULL")
-    found = named.mapInArrow(_find_stretches(length), _STRETCH)
+    found = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_find_stretches(length), _STRETCH)
     compared = (
         found.repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -283,9 +284,8 @@ def repeated_passages(
         .checkpoint()
     )
     unsettled = compared.where("anchor IS NOT NULL")
-    pieces = named.dropDuplicates(["doc_id"]) if False else named
     piece = F.expr("substring(cast(text AS binary), int(start + 1), int(stop - start))").alias("piece")
-    fetched = unsettled.join(named, ["doc_id"]).select("anchor", "doc_id", "start", piece)
+    fetched = unsettled.join(texts, ["doc_id"]).select("anchor", "doc_id", "start", piece)
     matched = (
         fetched.repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -294,4 +294,5 @@ def repeated_passages(
     spans = compared.where("anchor IS NULL").select("doc_id", "start", "stop").unionAll(matched)
     own = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     cut = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(own, ["doc_id"], "left").select("doc_id", "text", "spans").mapInArrow(_cut_text, cut)
+    result = texts.join(own, ["doc_id"], "left").select("doc_id", "text", "spans").mapInArrow(_cut_text, cut)
+    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
