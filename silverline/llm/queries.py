@@ -12,8 +12,10 @@ from silverline.llm.passages import repeated_passages
 from silverline.llm.pii import KINDS, learn_tagger, personal_data
 from silverline.llm.quality import learn_quality, quality_scores
 from silverline.llm.samples import held_out
+from silverline.llm.search import top_documents
 from silverline.llm.simhash import near_duplicates
 from silverline.llm.toxicity import learn_toxicity, toxicity_scores
+from silverline.session import checkpoint_root
 from silverline.sources.tables import scan_table
 
 
@@ -70,6 +72,13 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *map(count, KINDS), digest.alias("base_sha256"), joined("spans").alias("spans"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is divisible by 20."""
+    checkpoint_root(spark)
+    documents = scan_table(spark, root, "documents")
+    return top_documents(documents, documents.where(F.col("doc_id") % 20 == 0))
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document that contains a benchmark passage, with the passage."""
     return contained_passages(scan_table(spark, root, "documents"), scan_table(spark, root, "benchmark"))
