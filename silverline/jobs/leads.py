@@ -29,7 +29,7 @@ def diff_latest_snapshots_strict(spark: SparkSession, root: str) -> DataFrame:
 def diff_snapshot_pair(spark: SparkSession, root: str) -> DataFrame:
     """Change set between the oldest and the newest version of the history."""
     history = _history(spark, root)
-    bounds = history.agg(F.min(plan.STAMP), F.max(plan.STAMP)).first()
+    bounds = history.agg(F.unix_micros(F.min(plan.STAMP)), F.unix_micros(F.max(plan.STAMP))).first()
     return plan.diff_snapshot_pair(history, bounds[0], bounds[1])
 
 

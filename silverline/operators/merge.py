@@ -1,24 +1,27 @@
 """Keyed merge of batches into a stored table, keeping each key's newest row.
 
-The stored table is Parquet partitioned by a hash bucket of the key. A merge
-reads only the buckets its batch touches (dynamic partition pruning on the
-semi-join), keeps the newest row per key over the stored and incoming rows,
-and replaces exactly those buckets with dynamic partition overwrite. Because
-"newest wins" is commutative and idempotent, re-applying a batch, or applying
-batches in another order, gives the same table. A small commit log records
-applied batch ids so a restarted run resumes after the last committed batch.
+The stored table is cut into hash buckets of the key. A merge reads only the
+buckets its batch touches, keeps the newest row per key over the stored and
+incoming rows, and writes those buckets to a new folder. One row in the commit
+log then names that folder as the buckets' place, so a merge that stops early
+leaves the table as it was, and a restarted run resumes after the last
+committed batch. Because "newest wins" is commutative and idempotent,
+re-applying a batch, or applying batches in another order, gives the same
+table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators.versions import latest_versions
 
 BUCKET = "_bucket"
+COMMIT = "number int, batch_id string, folder string, buckets array<int>"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -35,8 +38,18 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 def committed_batches(spark: SparkSession, store: str) -> set[str]:
     """Ids of the batches already merged into ``store``."""
-    log = _read_or_none(spark, f"{store}/_commits", "batch_id string")
-    return set() if log is None else {r[0] for r in log.collect()}
+    return {r.batch_id for r in _commits(spark, store)}
+
+
+def _commits(spark: SparkSession, store: str) -> list[Row]:
+    """The commit log in order: one row per merge, however many rows it wrote."""
+    log = _read_or_none(spark, f"{store}/_commits", COMMIT)
+    return [] if log is None else log.orderBy("number").collect()
+
+
+def _bucket_folders(spark: SparkSession, store: str) -> dict[int, str]:
+    """Where the newest committed rows of each bucket are."""
+    return {b: f"{store}/{c.folder}/{BUCKET}={b}" for c in _commits(spark, store) for b in c.buckets}
 
 
 def _check_layout(spark: SparkSession, store: str, buckets: int) -> None:
@@ -70,22 +83,20 @@ def merge_newest(
     """
     _check_layout(spark, store, buckets)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = latest_versions(batch, keys, order_by).withColumn(BUCKET, bucket)
-    current = _read_or_none(spark, f"{store}/data")
-    if current is not None:
-        touched = incoming.select(BUCKET).distinct()
-        stored = current.join(F.broadcast(touched), [BUCKET], "left_semi").select(*incoming.columns)
-        incoming = latest_versions(stored.unionByName(incoming), [*keys, BUCKET], order_by)
-    merged = incoming.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(f"{store}/data")
-    )
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{store}/_commits")
+    incoming = latest_versions(batch, keys, order_by).checkpoint()
+    touched = sorted(r[0] for r in incoming.select(bucket).distinct().collect())
+    places = _bucket_folders(spark, store)
+    stored = [places[b] for b in touched if b in places]
+    if stored:
+        incoming = latest_versions(spark.read.parquet(*stored).unionByName(incoming), keys, order_by)
+    commits = _commits(spark, store)
+    folder = f"merge-{uuid.uuid4().hex}"
+    if touched:
+        incoming.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{store}/{folder}")
+    commit = [(len(commits), batch_id, folder, touched)]
+    spark.createDataFrame(commit, COMMIT).coalesce(1).write.mode("append").parquet(f"{store}/_commits")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(f"{store}/data").drop(BUCKET)
+    """The merged table as of the last commit."""
+    return spark.read.parquet(*_bucket_folders(spark, store).values())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from silverline.functions.fingerprint import row_fingerprint
 
+STORED_TIME = "spark.sql.parquet.outputTimestampType"
 INSERT, DELETE, UPDATE, UNCHANGED = "INSERT", "DELETE", "UPDATE", "UNCHANGED"
 
 
@@ -57,10 +58,19 @@ def newest_versions(history: DataFrame, n: int = 2, stamp: str = "snapshot_taken
     return top.select(stamp, F.row_number().over(Window.orderBy(F.col(stamp).desc())).alias("recency"))
 
 
-def latest_stamps(history: DataFrame, n: int = 2, stamp: str = "snapshot_taken_at") -> list:
-    """The ``n`` greatest stamps, newest first, brought back as values (at most ``n`` rows)."""
-    rows = snapshot_versions(history, stamp).orderBy(F.col(stamp).desc()).limit(n).collect()
-    return [r[0] for r in rows]
+def latest_stamps(history: DataFrame, n: int = 2, stamp: str = "snapshot_taken_at") -> list[int]:
+    """The ``n`` greatest stamps, newest first, in microseconds since 1970 (at most ``n`` rows).
+
+    A number names an instant exactly; a Python time without zone is ambiguous
+    in the hour that clocks repeat.
+    """
+    newest = snapshot_versions(history, stamp).orderBy(F.col(stamp).desc()).limit(n)
+    return [r[0] for r in newest.select(F.unix_micros(F.col(stamp).cast("timestamp"))).collect()]
+
+
+def stamp_value(version: datetime | int) -> Column:
+    """A version as a literal: microseconds since 1970, or a Python time."""
+    return F.timestamp_micros(F.lit(version)) if isinstance(version, int) else F.lit(version).cast("timestamp")
 
 
 def snapshot_at(history: DataFrame, version, stamp: str = "snapshot_taken_at") -> DataFrame:
@@ -69,7 +79,7 @@ def snapshot_at(history: DataFrame, version, stamp: str = "snapshot_taken_at") -
     The literal comparison reaches the Parquet scan, so files and row groups
     of other versions are skipped by their statistics.
     """
-    return history.where(F.col(stamp) == F.lit(version).cast(history.schema[stamp].dataType))
+    return history.where(F.col(stamp) == stamp_value(version).cast(history.schema[stamp].dataType))
 
 
 def _side(df: DataFrame, keys: Sequence[str], tracked: Sequence[str], carry: str, prefix: str, strict: bool) -> DataFrame:
@@ -120,39 +130,22 @@ def diff_snapshots(
     ``strict`` compares values with NULL equal only to NULL. ``pair_keys`` are
     extra join keys that both sides already carry.
 
-    Rows of equal key pair every old row with every new one. Pairs come from
-    an inner join and unpaired rows from two anti joins on the keys alone,
-    rather than one full outer join: adaptive execution can split a hot key's
-    partition for these join types, so a key held by a large share of rows is
-    paired across many tasks instead of one. Rows with a NULL key never pair,
-    so they skip the joins and come out as DELETE (old side) or INSERT (new
-    side): NULL keys would otherwise all hash to one shuffle partition.
+    Rows of equal key pair every old row with every new one. A left outer join
+    gives the pairs and the rows gone from the new version, a left anti join
+    the new rows. Adaptive execution can split a hot key's partition on the
+    left of both, which it cannot for one full outer join. NULL keys never
+    pair and come out of both joins as DELETE and INSERT.
     """
     join_keys = [*pair_keys, *keys]
-    keyed = F.lit(True)
-    for k in keys:
-        keyed = keyed & F.col(k).isNotNull()
-    o = _side(old, join_keys, tracked, carry, "old", strict)
-    n = _side(new, join_keys, tracked, carry, "new", strict)
-    low = carry.lower()
-    o_keyed, n_keyed = o.where(keyed), n.where(keyed)
+    old_side = _side(old, join_keys, tracked, carry, "old", strict)
+    new_side = _side(new, join_keys, tracked, carry, "new", strict)
+    statuses = [f"old_{carry.lower()}", f"new_{carry.lower()}"]
     change = classify_change(F.col("old_present"), F.col("new_present"), _differs(tracked, strict))
-    paired = o_keyed.join(n_keyed, join_keys, "inner").select(
-        *join_keys, f"old_{low}", f"new_{low}", change.alias("change_type")
-    )
-    no_new = F.lit(None).cast("string").alias(f"new_{low}")
-    no_old = F.lit(None).cast("string").alias(f"old_{low}")
-    deleted = (
-        o_keyed.join(n_keyed.select(*join_keys), join_keys, "left_anti")
-        .unionByName(o.where(~keyed))
-        .select(*join_keys, f"old_{low}", no_new, F.lit(DELETE).alias("change_type"))
-    )
-    inserted = (
-        n_keyed.join(o_keyed.select(*join_keys), join_keys, "left_anti")
-        .unionByName(n.where(~keyed))
-        .select(*join_keys, no_old, f"new_{low}", F.lit(INSERT).alias("change_type"))
+    kept = old_side.join(new_side, join_keys, "left").select(*join_keys, *statuses, change.alias("change_type"))
+    added = new_side.join(old_side.select(*join_keys), join_keys, "left_anti").select(
+        *join_keys, F.lit(None).cast("string").alias(statuses[0]), statuses[1], F.lit(INSERT).alias("change_type")
     )
-    return paired.unionByName(deleted).unionByName(inserted)
+    return kept.unionByName(added)
 
 
 def consecutive_diffs(
@@ -163,12 +156,12 @@ def consecutive_diffs(
     strict: bool = False,
     stamp: str = "snapshot_taken_at",
 ) -> DataFrame:
-    """Change sets of every consecutive pair of versions, in one full outer join.
+    """Change sets of every consecutive pair of versions, by the two joins of ``diff_snapshots``.
 
     Each row of a version that has a successor joins as the old side of the
     pair stamped with that successor; each row of a version that has a
     predecessor joins as the new side of its own pair. The pair stamp is part
-    of the join key, so all pairs are diffed by a single shuffle.
+    of the join key, so all pairs are diffed at once.
     """
     w = Window.orderBy(stamp)
     versions = snapshot_versions(history, stamp).select(
@@ -334,4 +327,10 @@ def append_snapshot(stamped: DataFrame, history_path: str, fmt: str = "parquet")
     files that hold one stamp, so version filters skip other files by their
     statistics.
     """
-    stamped.write.mode("append").format(fmt).save(history_path)
+    session = stamped.sparkSession
+    before = session.conf.get(STORED_TIME, None)
+    session.conf.set(STORED_TIME, "TIMESTAMP_MICROS")  # the default form has no statistics to skip files by
+    try:
+        stamped.write.mode("append").format(fmt).save(history_path)
+    finally:
+        session.conf.unset(STORED_TIME) if before is None else session.conf.set(STORED_TIME, before)

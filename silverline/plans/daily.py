@@ -1,7 +1,8 @@
 """The daily refresh: ingest, order and line cleaning, lead capture and diff, rates.
 
-Each step reads what the previous steps stored, so a failed day can be rerun
-from its first failed step. The run returns one summary row per output.
+Orders and lines are cleaned from what the ingest loaded. Every step replaces
+what it covers, so a day can be run again: the same files, orders, lines,
+snapshot and changes are stored once. The run returns one summary row per output.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.operators.snapshots import snapshot_at
 from silverline.plans import leads as lead_plan
 from silverline.plans import orders as order_plan
 from silverline.plans import rates as rate_plan
@@ -31,6 +33,24 @@ class DailyLayout:
     silver_root: str
 
 
+def ingested_orders(
+    spark: SparkSession, layout: ingest.IngestLayout, known_outlets: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The loaded orders, lines and outlets, money as decimals; ``known_outlets`` if no outlets were exported."""
+
+    def money(table: str, column: str) -> DataFrame:
+        return ingest.read_raw_table(spark, layout, table).withColumn(column, F.col(column).cast("decimal(14,2)"))
+
+    loaded = known_outlets is None or ingest.has_raw_table(spark, layout, "outlets")
+    outlets = ingest.read_raw_table(spark, layout, "outlets") if loaded else known_outlets
+    return money("orders", "total_amount"), money("order_items", "unit_price"), outlets
+
+
+def _captured(spark: SparkSession, history_path: str, at: datetime) -> list:
+    """A row of the snapshot captured at ``at``, if the history has one."""
+    return snapshot_at(spark.read.parquet(history_path), at).take(1)
+
+
 def run_daily_refresh(spark: SparkSession, layout: DailyLayout, captured_at: datetime | None = None) -> DataFrame:
     """Run every step of the day in order and summarise what each wrote."""
     summary: list[tuple[str, str, int]] = []
@@ -41,28 +61,26 @@ def run_daily_refresh(spark: SparkSession, layout: DailyLayout, captured_at: dat
     for row in ingest.load_report(spark, ingest_layout, logged).collect():
         summary.append(("ingest", row.table_name, int(row.rows_loaded)))
 
-    orders = scan_table(spark, layout.raw_root, "pos_orders")
-    items = scan_table(spark, layout.raw_root, "order_items")
-    outlets = scan_table(spark, layout.raw_root, "outlets")
+    orders, items, outlets = ingested_orders(spark, ingest_layout, scan_table(spark, layout.raw_root, "outlets"))
     audited = order_plan.audit_orders(orders, items, outlets, keep=("order_placed_at",)).withColumn(
         "order_date", F.to_date("order_placed_at")
     ).drop("order_placed_at")
     publish_partitions(audited, f"{layout.silver_root}/clean_orders", "order_date")
-    summary.append(("clean_orders", "clean_orders", spark.read.parquet(f"{layout.silver_root}/clean_orders").count()))
-    order_plan.audit_order_items(items).write.mode("append").parquet(f"{layout.silver_root}/clean_order_items")
-    summary.append(("clean_order_items", "clean_order_items", items.count()))
+    # The raw tables hold every line ever loaded, so a run writes all lines anew.
+    order_plan.audit_order_items(items).write.mode("overwrite").parquet(f"{layout.silver_root}/clean_order_items")
+    for name in ("clean_orders", "clean_order_items"):
+        summary.append((name, name, spark.read.parquet(f"{layout.silver_root}/{name}").count()))
 
     leads = scan_table(spark, layout.raw_root, "leads")
-    lead_plan.capture_snapshot(leads, layout.lead_history, captured_at)
+    captured = [] if captured_at is None else _captured(spark, layout.lead_history, captured_at)
+    if not captured:
+        lead_plan.capture_snapshot(leads, layout.lead_history, captured_at)
     history = spark.read.parquet(layout.lead_history)
     changes = lead_plan.diff_latest_snapshots(history)
     stamp = lead_plan.latest_pair(history)[1]
-    changes.withColumn("snapshot_taken_at", F.lit(stamp)).write.mode("append").parquet(
-        f"{layout.silver_root}/lead_changes"
-    )
-    stored = spark.read.parquet(f"{layout.silver_root}/lead_changes")
-    todays = stored.where(F.col("snapshot_taken_at") == F.lit(stamp).cast(stored.schema["snapshot_taken_at"].dataType))
-    for row in lead_plan.snapshot_change_summary(todays).collect():
+    todays = f"{layout.silver_root}/lead_changes/captured_us={stamp}"
+    changes.write.mode("overwrite").parquet(todays)
+    for row in lead_plan.snapshot_change_summary(spark.read.parquet(todays)).collect():
         summary.append(("lead_diff", row.change_type, int(row.row_count)))
 
     payloads = scan_table(spark, layout.raw_root, "rate_payloads")

@@ -308,9 +308,9 @@ def item_pair_counts(items: DataFrame) -> DataFrame:
     """Orders containing both items, for every unordered pair of items that meet.
 
     Lines are first reduced to distinct (order, item) pairs, so an order's item
-    set is bounded by the menu, not by its line count. Pairs are generated
-    from the sorted item set with array functions inside one task per order
-    (no self-join), and counted with a partial aggregate.
+    set is bounded by the menu, not by its line count. Each item
+    is then exploded with the items after it in its sorted set (no self-join),
+    so no row ever holds an order's pairs, and pairs are counted map-side first.
     """
     baskets = (
         items.select(ORDER_KEY, "item_id")
@@ -319,22 +319,9 @@ def item_pair_counts(items: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("item_id")).alias("basket"))
         .where(F.size("basket") > 1)
     )
-    pairs = baskets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "basket",
-                    lambda a, i: F.transform(
-                        F.slice("basket", i + 2, F.size("basket")),
-                        lambda b: F.struct(a.alias("item_a"), b.alias("item_b")),
-                    ),
-                )
-            )
-        ).alias("pair")
-    )
-    return pairs.groupBy(F.col("pair.item_a").alias("item_a"), F.col("pair.item_b").alias("item_b")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
+    first = baskets.select("basket", F.posexplode("basket").alias("place", "item_a"))
+    pairs = first.select("item_a", F.explode(F.slice("basket", F.col("place") + 2, F.size("basket"))).alias("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def approx_distinct_guests_per_outlet(orders: DataFrame, relative_error: float = 0.01) -> DataFrame:

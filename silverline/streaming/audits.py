@@ -13,7 +13,7 @@ and a watermark would drop the late exports these reports must count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,11 +71,17 @@ def read_order_audit(spark: SparkSession, state_root: str, orders_schema, amount
     )
 
 
+def _hour_of(wall_clock: Column) -> Column:
+    """The hour a wall-clock time lies in, whatever the session's time zone."""
+    parts = [F.year(wall_clock), F.month(wall_clock), F.dayofmonth(wall_clock), F.hour(wall_clock)]
+    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+
+
 def stream_outlet_hours(orders: DataFrame, state_root: str) -> None:
     """Append each placed order export's outlet, hour and order id; late exports included."""
     placed = orders.where(F.col("outlet_id").isNotNull() & F.col("order_placed_at").isNotNull()).select(
         "outlet_id",
-        F.date_trunc("hour", F.col("order_placed_at")).alias("window_start"),
+        _hour_of(F.col("order_placed_at")).alias("window_start"),
         order_plan.ORDER_KEY,
     )
     drain(placed, f"{state_root}/hours", f"{state_root}/checkpoints/hours", "outlet_hours")
