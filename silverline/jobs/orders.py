@@ -204,3 +204,11 @@ def publish_clean_orders(spark: SparkSession, root: str) -> DataFrame:
     from silverline.session import work_area
 
     return publish_orders(spark, audited_orders_by_day(spark, root), work_area(spark, "clean-orders"))
+
+
+def order_export_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_export_status_changes(_t(spark, root, "pos_orders"))
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return reports.month_close_restatement(_t(spark, root, "pos_orders"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions import labels
@@ -362,3 +362,61 @@ def frequent_items(items: DataFrame, total_lines: int, min_share: float = 0.01)
         .agg(F.count(F.lit(1)).alias("approx_lines"))
         .where(F.col("approx_lines") >= F.lit(threshold))
     )
+
+
+def order_exports(orders: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Each order's distinct exports with ``columns``; rows that share order and export time are copies."""
+    return orders.select(ORDER_KEY, "exported_at", *columns).dropDuplicates([ORDER_KEY, "exported_at"])
+
+
+def order_export_status_changes(orders: DataFrame) -> DataFrame:
+    """How often each cleaned status follows another from one export of an order to the next.
+
+    Unchanged statuses count too, and NULL is a status of its own. The window
+    holds one order's exports, a few rows.
+    """
+    by_time = Window.partitionBy(ORDER_KEY).orderBy("exported_at")
+    status = labels.normalize_status(F.col("order_status"))
+    pairs = order_exports(orders, ("order_status",)).select(
+        F.lag(status).over(by_time).alias("old_status"),
+        status.alias("new_status"),
+        F.lag("exported_at").over(by_time).isNotNull().alias("_follows"),
+    )
+    return pairs.where("_follows").groupBy("old_status", "new_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def month_close_restatement(orders: DataFrame) -> DataFrame:
+    """Monthly completed-order revenue as known when the month closed and as known now.
+
+    An export is in its month's closed book if it is the order's last one
+    before the next month begins, and in the current book if it is the last of
+    all. One pass over each order's exports decides both.
+    """
+    exports = order_exports(orders, ("outlet_id", "order_placed_at", "order_status", "currency", "total_amount"))
+    month = F.trunc("order_placed_at", "month")
+    closes = F.add_months(month, 1).cast("timestamp_ntz")
+    following = F.lead("exported_at").over(Window.partitionBy(ORDER_KEY).orderBy("exported_at"))
+    placed = exports.select(
+        "outlet_id",
+        month.alias("month"),
+        labels.normalize_code(F.col("currency")).alias("currency_code"),
+        "total_amount",
+        labels.normalize_status(F.col("order_status")).alias("_status"),
+        ((F.col("exported_at") < closes) & (following.isNull() | (following >= closes))).alias("_closed"),
+        following.isNull().alias("_current"),
+    )
+    counted = placed.where("_status = 'completed' AND month IS NOT NULL AND (_closed OR _current)")
+
+    def total(book: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(book), F.col("total_amount"))), F.lit(0)).cast("decimal(24,2)")
+
+    return (
+        counted.groupBy("outlet_id", "month", "currency_code")
+        .agg(
+            F.count_if("_closed").alias("closed_orders"),
+            F.count_if("_current").alias("current_orders"),
+            total("_closed").alias("closed_total"),
+            total("_current").alias("current_total"),
+        )
+        .withColumn("restated_total", (F.col("current_total") - F.col("closed_total")).cast("decimal(25,2)"))
+    )
