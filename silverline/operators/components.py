@@ -4,25 +4,28 @@ Components are found by local contraction: in every round each node is merged
 into the neighbour (or itself) that comes first in a fresh random order, and
 the links are rewritten between the merged nodes. A round removes a constant
 share of the nodes on average whatever the shape of the graph, so rounds grow
-with the logarithm of the number of nodes, also for one long chain. Rounds are
-aggregates with map-side partial steps and equi-joins that adaptive execution
-can split, so a key or node shared by a large part of all rows is no hot spot.
+with the logarithm of the number of nodes, also for one long chain. The first
+round goes by value instead, which merges small groups around a least node at
+once. Rounds are aggregates with map-side partial steps and equi-joins that
+adaptive execution can split, so a key or node shared by a large part of all
+rows is no hot spot.
 Each round is checkpointed to cut the lineage and to survive lost executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def _merge_targets(pairs: DataFrame, order: int) -> DataFrame:
-    """For every node of ``pairs``, the first of it and its neighbours in a random order."""
+    """For every node of ``pairs``, the first of it and its neighbours: by value in order 0, else in a random order."""
+    def rank(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(order)) if order else F.lit(0), F.col(node).alias("node"))
+
     both = pairs.select("_a", "_b").unionAll(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
-    ranked = F.struct(F.xxhash64(F.col("_b"), F.lit(order)), F.col("_b").alias("node"))
-    own = F.struct(F.xxhash64(F.col("_a"), F.lit(order)), F.col("_a").alias("node"))
-    first = both.groupBy("_a").agg(F.min(ranked).alias("_best"))
-    return first.select(F.col("_a").alias("_n"), F.least(own, F.col("_best"))["node"].alias("_to"))
+    first = both.groupBy("_a").agg(F.min(rank("_b")).alias("_best"))
+    return first.select(F.col("_a").alias("_n"), F.least(rank("_a"), F.col("_best"))["node"].alias("_to"))
 
 
 def linked_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
