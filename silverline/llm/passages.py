@@ -5,7 +5,7 @@ Equal strings share their anchor, the run of GRAM bytes in them that comes
 first in a hash order, so strings are gathered by anchor and compared only
 there. Neighbouring strings mostly have one anchor and travel as one stretch:
 
-1. Stretches are compared by digest. Later copies of a whole stretch are
+1. Stretches are compared by length and a digest of 64 bits. Later copies of a whole stretch are
    settled; a task settles its own copies first, so a passage in very many
    documents costs one row per task.
 2. Stretches that share an anchor but differ, as where a copied passage ends,
@@ -35,7 +35,7 @@ BLOCK = 1 << 21
 SORTED = 200_000
 #: Stands for a missing id.
 NO_ID = -(1 << 63)
-_STRETCH = "anchor long, digest int, doc_id long, start int, count int"
+_STRETCH = "anchor long, digest long, doc_id long, start int, count int"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.int64).view(np.uint64)
 
@@ -62,7 +62,7 @@ def stretches(raw: np.ndarray, texts: np.ndarray, length: int) -> tuple[np.ndarr
     """
     none = np.empty(0, np.int64)
     if len(raw) < length:
-        return none.astype(np.uint64), none.astype(np.uint32), none, none, none
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
     codes = _BYTES[raw]
     hashes = _gram_hashes(codes)
     low = np.uint64((1 << len(raw).bit_length()) - 1)
@@ -91,7 +91,7 @@ def stretches(raw: np.ndarray, texts: np.ndarray, length: int) -> tuple[np.ndarr
     digest = (sums[stop] - sums[start]) * inverse[start]
     digest = (digest ^ digest >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
     text = np.searchsorted(texts, start, "right") - 1
-    return hashes[place[start]], (digest >> np.uint64(32)).astype(np.uint32), text, start - texts[text], count
+    return hashes[place[start]], digest ^ digest >> np.uint64(32), text, start - texts[text], count
 
 
 def _merged(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -113,23 +113,25 @@ def _later(same: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     return (doc != doc[first]) | (start != start[first])
 
 
-def _settle(anchor: np.ndarray, digest: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settle(
+    anchor: np.ndarray, digest: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Stretches that repeat an earlier one, and the first of each kind, by anchor."""
     order = np.lexsort((start, doc, digest, anchor))
-    a, d = anchor[order], digest[order]
-    same = np.append(False, (a[1:] == a[:-1]) & (d[1:] == d[:-1]))[: len(order)]
+    a, d, n = anchor[order], digest[order], count[order]
+    same = np.append(False, (a[1:] == a[:-1]) & (d[1:] == d[:-1]) & (n[1:] == n[:-1]))[: len(order)]
     return order[_later(same, doc[order], start[order])], order[~same]
 
 
 def _find_stretches(length: int) -> Callable:
     def settle(held: list[tuple]) -> pa.RecordBatch:
         anchor, digest, doc, start, count = (np.concatenate(c) for c in zip(*held))
-        known, kept = _settle(anchor, digest, doc, start)
+        known, kept = _settle(anchor, digest, doc, start, count)
         spans = _merged(doc[known], start[known], start[known] + count[known] + length - 1)
         # A settled span has no strings; its anchor only spreads such rows.
         columns = [
             np.append(anchor[kept].view(np.int64), spans[0] * 0x5851F42D + spans[1]),
-            np.append(digest[kept].view(np.int32), (spans[2] - spans[1]).astype(np.int32)),
+            np.append(digest[kept].view(np.int64), spans[2] - spans[1]),
             np.append(doc[kept], spans[0]),
             np.append(start[kept], spans[1]).astype(np.int32),
             np.append(count[kept], np.zeros(len(spans[0]), np.int64)).astype(np.int32),
@@ -194,7 +196,7 @@ def _compare_stretches(length: int) -> Callable:
             settled = count == 0
             spans = [(doc[settled], start[settled], start[settled] + digest[settled])]
             anchor, digest, doc, start, count = (c[~settled] for c in (anchor, digest, doc, start, count))
-            known, kept = _settle(anchor, digest, doc, start)
+            known, kept = _settle(anchor, digest, doc, start, count)
             spans.append((doc[known], start[known], start[known] + count[known] + length - 1))
             merged = _merged(*(np.concatenate(c) for c in zip(*spans)))
             same = np.concatenate([[False], anchor[kept][1:] == anchor[kept][:-1], [False]])

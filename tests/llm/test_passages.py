@@ -49,3 +49,11 @@ def test_removed_bytes_equal_a_full_table(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_different_surroundings_of_a_common_line_stay(spark):
+    # The first 32 bits of these two texts' digests are equal, and so are their anchors.
+    line = "Printed for the reader, no 35320"
+    documents = [(k, f"{k:034d}{line}{k * 7919:034d}") for k in (210815, 262691)]
+    got = repeated_passages(spark.createDataFrame(documents, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == dict(documents)
