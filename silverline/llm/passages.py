@@ -12,6 +12,9 @@ there. Neighbouring strings mostly have one anchor and travel as one stretch:
    fetch their text. The strings in them are put in suffix order. A string
    whose previous or next smaller text position in that order shares all its
    bytes has an earlier match (its longest previous factor is long enough).
+   Where an anchor has very many different stretches, as a line in much of the
+   corpus does, their strings are instead dealt out one by one, by a digest of
+   128 bits, so that no task holds all surroundings of a line.
 3. Each document drops the bytes of all strings that have an earlier match.
 
 Nothing is collected by document or passage beyond one document's own spans.
@@ -24,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +37,17 @@ GRAM = 32
 BLOCK = 1 << 21
 #: Strings that are put in suffix order at once, at least; all of an anchor's are.
 SORTED = 200_000
+#: An anchor with so many different stretches has their strings dealt out one by one.
+CROWDED = 1000
+#: Rows that are compared by digest at once, at least.
+COMPARED = 500_000
 #: Stands for a missing id.
 NO_ID = -(1 << 63)
 _STRETCH = "anchor long, digest long, doc_id long, start int, count int"
+_PIECE = f"{_STRETCH}, piece binary"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.int64).view(np.uint64)
+_OTHER_BYTES = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.int64).view(np.uint64)
 
 
 @lru_cache(maxsize=4)
@@ -55,6 +65,16 @@ def _gram_hashes(codes: np.ndarray) -> np.ndarray:
     return codes ^ codes >> np.uint64(29)
 
 
+def _digests(codes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its stop, whatever their place."""
+    bits = len(codes).bit_length()
+    powers, inverse = (_powers(base, bits) for base in (int(_BASE), pow(int(_BASE), -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(codes * powers[: len(codes)], dtype=np.uint64))
+    digest = (sums[stop] - sums[start]) * inverse[start]
+    digest = (digest ^ digest >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+    return digest ^ digest >> np.uint64(32)
+
+
 def stretches(raw: np.ndarray, texts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchor, digest, text, start and number of strings of every stretch of the texts that lie in ``raw``.
 
@@ -85,13 +105,9 @@ def stretches(raw: np.ndarray, texts: np.ndarray, length: int) -> tuple[np.ndarr
     start = np.flatnonzero(new & valid)
     after = np.append(np.flatnonzero(new | ~valid), len(place))
     count = after[np.searchsorted(after, start, "right")] - start
-    powers, inverse = (_powers(base, len(raw).bit_length()) for base in (int(_BASE), pow(int(_BASE), -1, 1 << 64)))
-    sums = np.append(np.uint64(0), np.cumsum(codes * powers[: len(raw)], dtype=np.uint64))
-    stop = start + count + length - 1
-    digest = (sums[stop] - sums[start]) * inverse[start]
-    digest = (digest ^ digest >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+    digest = _digests(codes, start, start + count + length - 1)
     text = np.searchsorted(texts, start, "right") - 1
-    return hashes[place[start]], digest ^ digest >> np.uint64(32), text, start - texts[text], count
+    return hashes[place[start]], digest, text, start - texts[text], count
 
 
 def _merged(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -123,19 +139,35 @@ def _settle(
     return order[_later(same, doc[order], start[order])], order[~same]
 
 
+def _settled(columns: list[np.ndarray], length: int) -> list[np.ndarray]:
+    """Columns of _STRETCH: the first stretch of each kind, and the spans of those that repeat it."""
+    anchor, digest, doc, start, count = columns
+    known, kept = _settle(anchor, digest, doc, start, count)
+    spans = _merged(doc[known], start[known], start[known] + count[known] + length - 1)
+    # A settled span has no strings; its anchor only spreads such rows.
+    return [
+        np.append(anchor[kept].view(np.int64), spans[0] * 0x5851F42D + spans[1]),
+        np.append(digest[kept].view(np.int64), spans[2] - spans[1]),
+        np.append(doc[kept], spans[0]),
+        np.append(start[kept], spans[1]).astype(np.int32),
+        np.append(count[kept], np.zeros(len(spans[0]), np.int64)).astype(np.int32),
+    ]
+
+
+def _compared(columns: list[np.ndarray], length: int) -> tuple[tuple[np.ndarray, ...], list[np.ndarray]]:
+    """Spans that repeat earlier ones, joined, and columns of the first stretch of each kind, by anchor."""
+    anchor, digest, doc, start, count = columns
+    settled = count == 0
+    spans = [(doc[settled], start[settled], start[settled] + digest[settled])]
+    anchor, digest, doc, start, count = (c[~settled] for c in columns)
+    known, kept = _settle(anchor, digest, doc, start, count)
+    spans.append((doc[known], start[known], start[known] + count[known] + length - 1))
+    return _merged(*(np.concatenate(c) for c in zip(*spans))), [c[kept] for c in (anchor, doc, start, count)]
+
+
 def _find_stretches(length: int) -> Callable:
     def settle(held: list[tuple]) -> pa.RecordBatch:
-        anchor, digest, doc, start, count = (np.concatenate(c) for c in zip(*held))
-        known, kept = _settle(anchor, digest, doc, start, count)
-        spans = _merged(doc[known], start[known], start[known] + count[known] + length - 1)
-        # A settled span has no strings; its anchor only spreads such rows.
-        columns = [
-            np.append(anchor[kept].view(np.int64), spans[0] * 0x5851F42D + spans[1]),
-            np.append(digest[kept].view(np.int64), spans[2] - spans[1]),
-            np.append(doc[kept], spans[0]),
-            np.append(start[kept], spans[1]).astype(np.int32),
-            np.append(count[kept], np.zeros(len(spans[0]), np.int64)).astype(np.int32),
-        ]
+        columns = _settled([np.concatenate(c) for c in zip(*held)], length)
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f.split()[0] for f in _STRETCH.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +200,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         yield np.array(ids), np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held)])
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[list[np.ndarray | list]]:
-    """Columns of sorted rows, ``least`` rows or more at once, never splitting those equal in the first column."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
+    """Tables of sorted rows, ``least`` rows or more at once, never splitting those equal in the first column.
+
+    Only if those alone are as many, they are split where the second column changes.
+    """
     held: list[pa.RecordBatch] = []
     rows = 0
     for batch in batches:
@@ -179,6 +214,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[lis
             table = pa.Table.from_batches(held).combine_chunks()
             key = table.column(0).to_numpy()
             cut = int(np.searchsorted(key, key[-1]))
+            if not cut:
+                second = table.column(1).to_numpy()
+                cut = int(np.searchsorted(second, second[-1]))
             if cut:
                 yield table.slice(0, cut)
             held = table.slice(cut).to_batches()
@@ -187,41 +225,73 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[lis
         yield pa.Table.from_batches(held)
 
 
-def _compare_stretches(length: int) -> Callable:
-    names = ["doc_id", "anchor", "start", "stop"]
+def _compare_stretches(length: int, crowded: int, least: int) -> Callable:
+    names = ["doc_id", "anchor", "start", "stop", "crowded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, 500_000):
-            anchor, digest, doc, start, count = (c.to_numpy().astype(np.int64) for c in table.columns)
-            settled = count == 0
-            spans = [(doc[settled], start[settled], start[settled] + digest[settled])]
-            anchor, digest, doc, start, count = (c[~settled] for c in (anchor, digest, doc, start, count))
-            known, kept = _settle(anchor, digest, doc, start, count)
-            spans.append((doc[known], start[known], start[known] + count[known] + length - 1))
-            merged = _merged(*(np.concatenate(c) for c in zip(*spans)))
-            same = np.concatenate([[False], anchor[kept][1:] == anchor[kept][:-1], [False]])
-            unsettled = kept[same[1:] | same[:-1]] if len(kept) else kept
-            stop = start[unsettled] + count[unsettled] + length - 1
-            is_span = np.repeat([False, True], [len(unsettled), len(merged[0])])
+        split: list[int] = []  # the anchor that fills a whole table, so may go on in the next
+        for table in _whole_groups(batches, least):
+            columns = [c.to_numpy().astype(np.int64) for c in table.columns]
+            merged, (anchor, doc, start, count) = _compared(columns, length)
+            _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
+            before, split = split, [columns[0][0]] if columns[0][0] == columns[0][-1] else []
+            many = (size[group] >= crowded) | np.isin(anchor, before + split)
+            unsettled = many | (size[group] > 1)
+            anchor, doc, start, count, many = (c[unsettled] for c in (anchor, doc, start, count, many))
+            is_span = np.repeat([False, True], [len(doc), len(merged[0])])
             columns = [
-                np.append(doc[unsettled], merged[0]),
-                pa.array(np.append(anchor[unsettled], merged[0]), mask=is_span),
-                np.append(start[unsettled], merged[1]),
-                np.append(stop, merged[2]),
+                np.append(doc, merged[0]),
+                pa.array(np.append(anchor, merged[0]), mask=is_span),
+                np.append(start, merged[1]),
+                np.append(start + count + length - 1, merged[2]),
+                np.append(many, np.zeros(len(merged[0]), bool)),
             ]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     return run
 
 
-def earlier_matches(pieces: list[bytes], doc: np.ndarray, start: np.ndarray, length: int):
-    """Piece and place of every string of ``length`` bytes that also starts earlier."""
+def _deal_strings(length: int) -> Callable:
+    """Pieces as they are, but those of crowded anchors as strings, each under its own digest."""
+    names = [f.split()[0] for f in _PIECE.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            crowded = batch.column(4)
+            whole = batch.filter(pc.invert(crowded))
+            none = pa.array(np.zeros(whole.num_rows, np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [whole.column(0), none, whole.column(1), whole.column(2).cast("int32"), none.cast("int32"), whole.column(3)],
+                names,
+            )
+            parted = batch.filter(crowded)
+            if parted.num_rows:
+                pieces = parted.column(3).to_pylist()
+                doc, start = (parted.column(k).to_numpy() for k in (1, 2))
+                owner, offset, begin = _strings(pieces, length)
+                raw = np.frombuffer(b"".join(pieces), np.uint8)
+                keys = [_digests(codes[raw], begin, begin + length) for codes in (_BYTES, _OTHER_BYTES)]
+                columns = _settled([*keys, doc[owner], start[owner] + offset, np.ones(len(owner), np.int64)], length)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c) for c in columns), pa.nulls(len(columns[0]), pa.binary())], names
+                )
+
+    return run
+
+
+def _strings(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, place in it and place in all pieces joined of every string of ``length`` bytes."""
     sizes = np.array([len(p) - length + 1 for p in pieces])
     owner = np.repeat(np.arange(len(pieces)), sizes)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return owner, offset, np.cumsum([0, *map(len, pieces)])[owner] + offset
+
+
+def earlier_matches(pieces: list[bytes], doc: np.ndarray, start: np.ndarray, length: int):
+    """Piece and place of every string of ``length`` bytes that also starts earlier."""
+    owner, offset, begin = _strings(pieces, length)
     raw = np.frombuffer(b"".join(pieces), np.uint8)
-    begins = np.cumsum([0, *map(len, pieces)])[:-1]
-    strings = np.lib.stride_tricks.sliding_window_view(raw, length)[begins[owner] + offset].view(f"S{length}").ravel()
+    strings = np.lib.stride_tricks.sliding_window_view(raw, length)[begin].view(f"S{length}").ravel()
     _, rank = np.unique(strings, return_inverse=True)
     doc, place = doc[owner], start[owner] + offset
     # In suffix order, ties by place, the previous smaller position that shares all bytes is a neighbour.
@@ -234,11 +304,15 @@ def earlier_matches(pieces: list[bytes], doc: np.ndarray, start: np.ndarray, len
 def _match_suffixes(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, SORTED // 32):
-            doc, start = (table.column(k).to_numpy().astype(np.int64) for k in (1, 2))
-            pieces = table.column(3).to_pylist()
-            piece, offset = earlier_matches(pieces, doc, start, length)
-            begin = start[piece] + offset
-            spans = _merged(doc[piece], begin, begin + length)
+            dealt = table.filter(pc.is_null(table.column(5)))
+            spans, _ = _compared([c.to_numpy().astype(np.int64) for c in dealt.columns[:5]], length)
+            whole = table.filter(pc.is_valid(table.column(5)))
+            if whole.num_rows:
+                doc, start = (whole.column(k).to_numpy().astype(np.int64) for k in (2, 3))
+                piece, offset = earlier_matches(whole.column(5).to_pylist(), doc, start, length)
+                begin = start[piece] + offset
+                found = (doc[piece], begin, begin + length)
+                spans = _merged(*(np.concatenate(c) for c in zip(spans, found)))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in spans], ["doc_id", "start", "stop"])
 
     return run
@@ -281,16 +355,20 @@ def repeated_passages(
     found = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_find_stretches(length), _STRETCH)
     compared = (
         found.repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_compare_stretches(length), "doc_id long, anchor long, start long, stop long")
+        .sortWithinPartitions("anchor", "digest")
+        .mapInArrow(
+            _compare_stretches(length, CROWDED, COMPARED),
+            "doc_id long, anchor long, start long, stop long, crowded boolean",
+        )
         .checkpoint()
     )
     unsettled = compared.where("anchor IS NOT NULL")
     piece = F.expr("substring(cast(text AS binary), int(start + 1), int(stop - start))").alias("piece")
-    fetched = unsettled.join(texts, ["doc_id"]).select("anchor", "doc_id", "start", piece)
+    fetched = unsettled.join(texts, ["doc_id"]).select("anchor", "doc_id", "start", piece, "crowded")
     matched = (
-        fetched.repartition("anchor")
-        .sortWithinPartitions("anchor")
+        fetched.mapInArrow(_deal_strings(length), _PIECE)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor", "digest")
         .mapInArrow(_match_suffixes(length), "doc_id long, start long, stop long")
     )
     spans = compared.where("anchor IS NULL").select("doc_id", "start", "stop").unionAll(matched)

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 
 from silverline.llm import passages
 from silverline.llm.passages import repeated_passages
@@ -57,3 +61,30 @@ def test_different_surroundings_of_a_common_line_stay(spark):
     documents = [(k, f"{k:034d}{line}{k * 7919:034d}") for k in (210815, 262691)]
     got = repeated_passages(spark.createDataFrame(documents, "doc_id long, text string")).collect()
     assert {r.doc_id: bytes(r.kept).decode() for r in got} == dict(documents)
+
+
+def test_surroundings_of_a_very_common_line_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 40)
+    monkeypatch.setattr(passages, "COMPARED", 150)
+    rng = random.Random(8)
+    line = "Printed for the reader, no 35320"
+    ends = ["".join(rng.choices("abcdef ", k=80)) for _ in range(60)]
+    documents = [(k, rng.choice(ends) + line + rng.choice(ends)[: rng.randrange(20, 81)]) for k in range(900)]
+    frame = spark.createDataFrame(rng.sample(documents, 900), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_passages(frame).collect()}
+    assert got == plain(documents)
+
+
+def test_strings_of_a_crowded_anchor_get_keys_of_their_own():
+    texts = [f"{k:080d}Printed for the reader, no 35320{k * 7919:080d}".encode() for k in range(50)]
+    raw, bounds = np.frombuffer(b"".join(texts), np.uint8), np.arange(51) * len(texts[0])
+    anchor, digest, text, start, count = passages.stretches(raw, bounds, 100)
+    order = np.lexsort((digest.view(np.int64), anchor.view(np.int64)))
+    columns = [c[order] for c in (anchor.view(np.int64), digest.view(np.int64), text, start, count)]
+    found = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "digest", "doc_id", "start", "count"])
+    rows = [r for b in passages._compare_stretches(100, 40, 1000)(iter([found])) for r in b.to_pylist() if r["crowded"]]
+    assert len(rows) >= 50
+    rows = [{**r, "piece": texts[r["doc_id"]][r["start"] : r["stop"]]} for r in rows]
+    fetched = pa.RecordBatch.from_pylist(rows).select(["anchor", "doc_id", "start", "piece", "crowded"])
+    dealt = [r["anchor"] for b in passages._deal_strings(100)(iter([fetched])) for r in b.to_pylist()]
+    assert len(dealt) > 1000 and max(Counter(dealt).values()) == 1
