@@ -4,8 +4,11 @@ A fixed mask picks some of the words in a window of neighbouring words; the
 words it skips may differ. Passages and documents are hashed under every mask
 at every place, equal hashes are joined, and each hit is verified: passage and
 document are laid over each other at the hit and compared word by word. A
-document contains a passage if enough of the passage's words, all of them
-counted, stand at their places. Substituted words thus cost only themselves.
+document contains a passage if enough words stand at their places in any run of
+RUN words of the passage, or in the passage as a whole. Substituted words thus
+cost only themselves, and a quoted part counts like a full copy. Where a word was
+added or left out, the passage goes on a few words further or nearer, so runs of
+matching words at such neighbouring places are added up.
 
 Passages are worked off in blocks of a fixed number of words. A block's hashes
 are sent to all tasks, so a table of passages of any size takes more blocks,
@@ -30,6 +33,11 @@ MASKS = ((0, 1, 2, 4, 5), (0, 2, 3, 5, 6), (0, 1, 3, 6, 7), (0, 3, 4, 5, 8))
 #: Shorter passages are hashed under masks of two words; those of under five words are never sought.
 SHORT_MASKS = ((0, 1), (3, 4))
 LEAST_WORDS = 5
+#: A part of so many words is enough to report a passage.
+RUN = 13
+#: So many words added or left out are bridged, by at least JOINED matching words in a row.
+SHIFT = 5
+JOINED = 4
 BLOCK_WORDS = 200_000
 FILTER = np.uint64((1 << 20) - 1)
 FOUND = "doc_id long, item_id long, word_start long, matched_words long, passage_words long"
@@ -120,18 +128,40 @@ class PassageIndex:
         text = np.searchsorted(first, hits[2], "right") - 1
         laid = np.unique(np.stack([text, hits[0], hits[1]]), axis=1)
         last = np.append(first[1:], len(words))
-        best: dict[tuple[int, int], tuple[int, int]] = {}
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for own, passage, begin in laid.T.tolist():
-            length = self.length[passage]
-            low, high = max(begin, first[own]), min(begin + length, last[own])
-            start = self.start[passage] + low - begin
-            same = int((words[low:high] == self.words[start : start + high - low]).sum())
-            if same >= self.share * length:
-                best[own, passage] = max(best.get((own, passage), (0, 0)), (same, int(first[own]) - begin))
-        for (own, passage), (same, back) in best.items():
+            start, length = self.start[passage], self.length[passage]
+            exact, matched = in_place(words[first[own] : last[own]], self.words[start : start + length], begin - first[own])
+            if holds_passage(matched, self.share):
+                rank = int(matched.sum()), int(exact.sum()), int(first[own]) - begin
+                best[own, passage] = max(best.get((own, passage), rank), rank)
+        for (own, passage), (same, _, back) in best.items():
             yield own + done, passage, -back, same
 
 
+def in_place(text: np.ndarray, passage: np.ndarray, begin: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of the passage stand in the text if it begins at ``begin``, without and with bridged words."""
+    shifts = np.arange(-SHIFT, SHIFT + 1)[:, None]
+    place = begin + shifts + np.arange(len(passage))
+    same = (text[np.clip(place, 0, len(text) - 1)] == passage) & (place >= 0) & (place < len(text))
+    exact = same[SHIFT]
+    joined = np.zeros_like(same)
+    count = len(passage) - JOINED + 1
+    if count > 0:
+        row = np.logical_and.reduce([same[:, k : k + count] for k in range(JOINED)])
+        for k in range(JOINED):
+            joined[:, k : k + count] |= row
+    return exact, exact | joined.any(axis=0)
+
+
+def holds_passage(matched: np.ndarray, share: float) -> bool:
+    """Whether ``share`` of the words match in the whole passage or in any RUN words of it."""
+    if matched.sum() >= share * len(matched):
+        return True
+    sums = np.append(0, np.cumsum(matched))
+    return len(matched) > RUN and bool((sums[RUN:] - sums[:-RUN]).max() >= share * RUN)
+
+
 def contained_passages(
     documents: DataFrame,
     passages: DataFrame,
@@ -141,7 +171,7 @@ def contained_passages(
     item_id: str = "item_id",
     item_text: str = "text",
 ) -> DataFrame:
-    """Each document and passage where at least ``share`` of the passage's words stand in place.
+    """Each document and passage where ``share`` of the words stand in place, in the passage or any RUN words of it.
 
     One row per pair: the passage's first word in the document (negative if
     the document begins within the passage), how many words match and how many
