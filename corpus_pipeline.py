@@ -33,7 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that contain no benchmark passage."""
-    return _without(docs, contained_passages(docs, scan_table(spark, sf_dir, "benchmark")))
+    # Only the text decides, so documents without an id or with another's are judged by their own text.
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    found = contained_passages(keyed, scan_table(spark, sf_dir, "benchmark"), doc_id="_text_key")
+    dropped = found.select(F.col("doc_id").alias("_text_key")).distinct()
+    return keyed.join(dropped, ["_text_key"], "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,3 +41,13 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, scratch):
     assert kept[3][private].n_chars == len(kept[3][private].text)
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(kept[3])
+
+
+def test_benchmark_passages_go_whatever_the_id(spark, scratch):
+    passage = " ".join(f"term{k}" for k in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, passage), (None, "no id"), (7, f"so {passage}"), (7, "another text"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(None, "no id"), (7, "another text"), (8, None)}
