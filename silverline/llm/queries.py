@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.llm.clusters import clustered
 from silverline.llm.decontamination import contained_passages
+from silverline.llm.languages import document_languages, learn_languages
 from silverline.llm.licenses import license_notices
 from silverline.llm.packing import pack_sequences
 from silverline.llm.passages import repeated_passages
@@ -98,6 +102,30 @@ def scored_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return _predicted(toxicity_scores(documents, model), 0.5)
 
 
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document's text."""
+    documents = scan_table(spark, root, "documents")
+    found = document_languages(documents, learn_languages(documents))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable vector's cluster and distance, with the distances summed over its cluster and over all."""
+    checkpoint_root(spark)
+    found, centroids = clustered(scan_table(spark, root, "embeddings"))
+    found = found.checkpoint()
+    distances = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)"))).collect()  # a row a cluster
+    largest, total = (1 << 63) - 1, sum(int(d) for _, d in distances)
+    clusters = [
+        (k, min(int(d), largest), min(total, largest), hashlib.sha256(",".join(map(str, centroids[k])).encode()).hexdigest())
+        for k, d in distances
+    ]
+    columns = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    return found.join(F.broadcast(spark.createDataFrame(clusters, columns)), ["cluster"]).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
 def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
