@@ -1,8 +1,8 @@
 """Conversations rendered as training text that parses back to the same turns.
 
 A turn is rendered as ``<s>[role] text</s>``. A deterministic parser reads the
-rendered text again; where the turn it recovers differs from the one given,
-the text is escaped, its marker becomes ``<s>[role\\] ``, and the parser undoes
+rendered text again; where the turn it recovers differs from the one given, or
+the text holds a mark that begins a turn, the text is escaped, its marker becomes ``<s>[role\\] ``, and the parser undoes
 the escapes. Everything is built from SQL functions, with one shuffle that
 gathers each conversation's turns.
 """
@@ -12,18 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OPEN, MARK_END, CLOSE = "<s>[", "] ", "</s>"
-ESCAPE, HIDDEN_CLOSE = "\\", "<\\/s>"
+BEGIN, MARK_END, CLOSE = "<s>", "] ", "</s>"
+OPEN = BEGIN + "["
+ESCAPE, HIDDEN = "\\", {CLOSE: "<\\/s>", BEGIN: "<\\s>"}
 
 
 def escape(text: Column) -> Column:
-    """The text with backslashes doubled and its closing marks hidden."""
-    return F.replace(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE * 2)), F.lit(CLOSE), F.lit(HIDDEN_CLOSE))
+    """The text with backslashes doubled and the template's marks hidden."""
+    text = F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE * 2))
+    for mark, hidden in HIDDEN.items():
+        text = F.replace(text, F.lit(mark), F.lit(hidden))
+    return text
 
 
 def unescape(text: Column) -> Column:
-    """Undoes ``escape``: in its results a single backslash only stands in a hidden closing mark."""
-    return F.replace(F.replace(text, F.lit(HIDDEN_CLOSE), F.lit(CLOSE)), F.lit(ESCAPE * 2), F.lit(ESCAPE))
+    """Undoes ``escape``: in its results a single backslash only stands in a hidden mark."""
+    for mark, hidden in HIDDEN.items():
+        text = F.replace(text, F.lit(hidden), F.lit(mark))
+    return F.replace(text, F.lit(ESCAPE * 2), F.lit(ESCAPE))
 
 
 def render(role: Column, text: Column, escaped: bool) -> Column:
@@ -66,7 +72,7 @@ def format_conversations(
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     plain = render(F.col("role"), F.col("text"), escaped=False)
-    same = parse(plain) == F.array(F.struct("role", "text"))
+    same = (parse(plain) == F.array(F.struct("role", "text"))) & ~F.contains("text", F.lit(BEGIN))
     rendered = rows.withColumn("escaped", ~same).withColumn(
         "piece", F.when(F.col("escaped"), render(F.col("role"), F.col("text"), escaped=True)).otherwise(plain)
     )

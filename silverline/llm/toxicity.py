@@ -7,10 +7,12 @@ close to its plain form, and one spelled out in single letters is read as one
 word. Kernel values to a few landmark words (Nystroem's approximation) are the
 features of a linear support vector machine.
 
-Labels are given for whole texts only: a toxic text has at least one toxic
-word, a clean one none. Training alternates between fitting the machine and
-picking each toxic text's most toxic words. A text's score follows from its
-highest-scoring word.
+Labels are given for whole texts only, so training first looks for runs of letters
+that toxic texts have far more often. Words with such a run are the machine's
+examples of toxic words; the others are usual words, and each round adds those that
+the machine took for toxic ones. A text's score follows from how many different
+toxic words it has for its length. What that number means is learned from texts
+that the machine has not seen.
 
 The machine's value for a word is a sum over the word's subsequences, so the
 landmarks' weights are folded into one table of subsequence weights, and whole
@@ -33,6 +35,10 @@ START = 31
 #: Letters between the first and the last of a subsequence count against it by this factor each.
 DECAY = 0.8
 REACH = 6
+#: Words with a run of letters that is so many times as frequent in toxic texts are examples of toxic words.
+TELLING = 4
+#: A text's different toxic words are counted for so many words; isolated ones in a long text tell little.
+SPAN = 150
 STEPS = [(a, b, c) for c in range(3, REACH) for a, b in combinations(range(1, c), 2)]
 #: Digits that stand in for letters.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
@@ -50,6 +56,7 @@ def _letter_codes() -> np.ndarray:
 
 
 CODES = _letter_codes()
+_POWERS = np.cumprod(np.full(64, 0x100000001B3, np.int64))
 
 
 def words_of(block: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,31 +98,42 @@ def word_norms(lengths: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Weights of subsequences, and how the top word's value becomes a probability."""
+    """Weights of subsequences, and how a text's toxic words become a probability."""
 
     weights: np.ndarray
+    word_offset: float
     slope: float
     offset: float
 
     def word_values(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How toxic each word is: over 0 on the machine's toxic side."""
         value = np.zeros(len(codes), np.float32)
         for number, inside, weight in subsequences(codes, starts):
             value += self.weights[number] * (inside * np.float32(weight))
-        return np.add.reduceat(value, starts) / word_norms(np.diff(np.append(starts, len(codes))))
+        return np.add.reduceat(value, starts) / word_norms(np.diff(np.append(starts, len(codes)))) + self.word_offset
 
-    def top_values(self, texts: list[str | None]) -> np.ndarray:
-        """The value of each text's most toxic word; 0 without words."""
+    def evidence(self, texts: list[str | None]) -> np.ndarray:
+        """What each text's different toxic words add up to, 1 at most for each, for SPAN words; less for fewer."""
         found = []
         for block, places in byte_blocks(texts):
-            top = np.full(len(places), -np.inf)
+            total = np.zeros(len(places))
             codes, starts, text = words_of(block, places)
             if len(starts):
-                np.maximum.at(top, text, self.word_values(codes, starts))
-            found.append(np.where(np.isinf(top), 0.0, top))
+                value = np.clip(2 * self.word_values(codes, starts) - 0.5, 0, 1)
+                toxic = np.flatnonzero(value)
+                _, first = np.unique(np.stack([text[toxic], word_hashes(codes, starts)[toxic]]), axis=1, return_index=True)
+                total = np.bincount(text[toxic[first]], value[toxic[first]], len(places))
+                total = total / (1 + np.bincount(text, minlength=len(places)) / SPAN)
+            found.append(total)
         return np.concatenate(found) if found else np.empty(0)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.top_values(texts) + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(texts) + self.offset, -30, 30)))
+
+
+def word_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    place = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
+    return np.add.reduceat(codes * _POWERS[place & 63], starts)
 
 
 def _kernel_to(landmarks: list[bytes], words: list[bytes]) -> np.ndarray:
@@ -141,11 +159,11 @@ def _kernel_to(landmarks: list[bytes], words: list[bytes]) -> np.ndarray:
     return values / norms[0][:, None] / norms[1]
 
 
-def _fit_hinge(features: np.ndarray, sign: np.ndarray, rounds: int = 40, penalty: float = 1e-3) -> np.ndarray:
+def _fit_hinge(features: np.ndarray, sign: np.ndarray, weight: np.ndarray, rounds: int = 40, penalty: float = 1e-3) -> np.ndarray:
     """Weights of a linear support vector machine, both classes weighing the same; the last is the offset."""
     rng = np.random.default_rng(0)
     x = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    balance = np.where(sign > 0, 0.5 / max(1, (sign > 0).sum()), 0.5 / max(1, (sign < 0).sum())) * len(sign)
+    balance = weight * np.where(sign > 0, 0.5 / weight[sign > 0].sum(), 0.5 / weight[sign < 0].sum()) * len(sign)
     weights, mean, step = np.zeros(x.shape[1]), np.zeros(x.shape[1]), 0
     for epoch in range(rounds):
         for batch in np.array_split(rng.permutation(len(x)), max(1, len(x) // 64)):
@@ -158,58 +176,97 @@ def _fit_hinge(features: np.ndarray, sign: np.ndarray, rounds: int = 40, penalty
     return mean / max(1.0, np.abs(mean).max())
 
 
-def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 160, rounds: int = 3) -> ToxicityModel:
+def telling_runs(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+    """For each run of four letters, how many times as frequent it is in toxic texts, at the least.
+
+    A run counts once for each word it is in and word that follows, which copies of a text don't raise.
+    """
+    counts = []
+    for value in (1, 0):
+        keys = [np.empty(0, np.int64)]
+        for block, places in byte_blocks([t for t, y in zip(texts, toxic) if y == value]):
+            codes, starts, _ = words_of(block, places)
+            if len(starts):
+                word = word_hashes(codes, starts)
+                around = np.repeat(word * 31 + np.append(word[1:], 0), np.diff(np.append(starts, len(codes))))
+                number, inside, _ = next(subsequences(codes, starts))
+                keys.append(np.unique(number[inside].astype(np.int64) << 40 | around[inside] & (1 << 40) - 1))
+        counts.append(np.bincount(np.unique(np.concatenate(keys)) >> 40, minlength=1 << 20))
+    usual = counts[1] * counts[0].sum() / max(1, counts[1].sum())
+    return (counts[0] - 2 * np.sqrt(counts[0])) / (usual + 1)
+
+
+def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 240, rounds: int = 2) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0. Without examples of both, every score is 0.5 or less."""
+    blank = np.zeros(1 << 20, np.float32)
     if not len(texts) or toxic.min() == toxic.max():
-        return ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, 0.0 if len(texts) and toxic.min() else -30.0)
-    number: dict[bytes, int] = {}
-    members: list[np.ndarray] = []
-    pairs: set[tuple[int, int]] = set()
-    for text, bad in zip(texts, toxic):
-        codes, starts, _ = next((words_of(*b) for b in byte_blocks([text])))
+        return ToxicityModel(blank, 0.0, 0.0, 0.0 if len(texts) and toxic.min() else -30.0)
+    # Every third text of either kind is kept from the machine, to learn what its values mean in unseen texts.
+    place = np.where(toxic == 1, np.cumsum(toxic == 1), np.cumsum(toxic == 0))
+    kept = (place % 3 == 0) if (toxic == 1).sum() > 9 else np.ones(len(toxic), bool)
+    own = ~kept if not kept.all() else kept
+    runs = telling_runs([t for t, y in zip(texts, own) if y], toxic[own])
+    words: dict[bytes, int] = {}
+    for text in (t for t, y in zip(texts, own) if y):
+        codes, starts, _ = next(words_of(*b) for b in byte_blocks([text]))
         raw, ends = codes.tobytes(), [*starts.tolist()[1:], len(codes)]
-        words = [number.setdefault(raw[a:b], len(number)) for a, b in zip(starts.tolist(), ends) if b - a > 3]
-        members.append(np.unique(np.array(words, np.int32)))
-        if bad:
-            pairs.update(zip(words, [*words[1:], -1]))
-    vocabulary = list(number)
-    clean = np.bincount(np.concatenate([own for own, y in zip(members, toxic) if not y]), minlength=len(number))
-    # Words are told by the number of words that follow them, which copies of a text don't raise.
-    shown = np.bincount(np.array([a for a, _ in pairs], int), minlength=len(number)) * (clean == 0)
-    if not shown.any():
-        return ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, -30.0)
-    telling = [k for k in np.argsort(-shown, kind="stable")[: landmarks // 2] if shown[k]]
-    usual = [k for k in np.argsort(-clean, kind="stable")[: landmarks - len(telling)] if clean[k]]
-    marks = [vocabulary[k] for k in telling + usual]
-    gram = _kernel_to(marks, marks)
-    values, vectors = np.linalg.eigh((gram + gram.T) / 2)
-    whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
-    weight = shown.astype(float)
-    weight[weight < min(2, weight.max())] = 0  # most words seen once are as rare in clean texts
+        for a, b in zip(starts.tolist(), ends):
+            if b - a > 3:
+                words[raw[a:b]] = words.get(raw[a:b], 0) + 1
+    vocabulary, frequent = list(words), np.array(list(words.values()))
+    codes = np.frombuffer(b"".join(vocabulary), np.uint8)
+    starts = np.cumsum([0, *map(len, vocabulary)])[:-1]
+    number, inside, _ = next(subsequences(codes, starts))
+    value = np.maximum.reduceat(np.where(inside, runs[number], 0), starts) if len(starts) else np.empty(0)
+    telling, usual = np.flatnonzero(value >= TELLING), np.flatnonzero(value < TELLING)
+    if not len(telling) or not len(usual):
+        return ToxicityModel(blank, 0.0, 0.0, -30.0)
+    # Many words may share a stem, so stems take turns: first one word of each, then a second one.
+    order = telling[np.lexsort((-frequent[telling], value[telling]))]
+    turn = np.arange(len(order)) - np.searchsorted(value[order], value[order])
+    telling = order[np.lexsort((-value[order], turn))][:1000]
+    _, stem = np.unique(value[telling], return_inverse=True)
+    weight = 1 / np.bincount(stem)[stem]
+    usual = usual[np.argsort(-frequent[usual], kind="stable")]
+    against = np.union1d(usual[:1000], usual[:: max(1, len(usual) // 1000)])
+    # A third each of the landmarks are the telling runs themselves, words with them and usual words.
+    third = landmarks // 3
+    found = np.argsort(-runs, kind="stable")[: min(third, (runs >= TELLING).sum())]
+    stems = [bytes(int(run) >> shift & 31 for shift in (15, 10, 5, 0)) for run in found]
     for _ in range(rounds):
-        tops = [own[weight[own] >= weight[own].max() / 2] for own, y in zip(members, toxic) if y and len(own)]
-        tops = np.unique(np.concatenate([own[weight[own] > 0] for own in tops]))
-        hard = [own[np.argsort(-weight[own])[:6]] for own, y in zip(members, toxic) if not y and len(own)]
-        some = [own[:: max(1, len(own) // 6)] for own, y in zip(members, toxic) if not y and len(own)]
-        against = np.unique(np.concatenate([*hard, *some]))
-        features = _kernel_to(marks, [vocabulary[k] for k in np.concatenate([tops, against])]) @ whiten
-        fitted = _fit_hinge(features, np.repeat([1, -1], [len(tops), len(against)]))
-        table = np.zeros(1 << 20, np.float32)
+        marks = stems + [vocabulary[k] for k in (*telling[:third], *against[:: len(against) // third + 1])]
+        gram = _kernel_to(marks, marks)
+        values, vectors = np.linalg.eigh((gram + gram.T) / 2)
+        whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
+        features = _kernel_to(marks, [vocabulary[k] for k in (*telling, *against)]) @ whiten
+        sign = np.repeat([1, -1], [len(telling), len(against)])
+        fitted = _fit_hinge(features, sign, np.append(weight, np.ones(len(against))))
+        toxic_side = features[: len(telling)] @ fitted[:-1] + fitted[-1]
+        fitted = fitted / max(1e-6, np.average(toxic_side, weights=weight))  # the usual toxic word is worth 1
+        table = blank.copy()
         share = whiten @ fitted[:-1] / word_norms(np.array([len(m) for m in marks]))
         for mark, part in zip(marks, share):
             for subsequence, inside, decay in subsequences(np.frombuffer(mark, np.uint8), np.array([0])):
                 np.add.at(table, subsequence[inside], part * decay)
-        model = ToxicityModel(table, 1.0, 0.0)
-        parts = [vocabulary[k : k + 50_000] for k in range(0, len(vocabulary), 50_000)]
-        values = [
-            model.word_values(np.frombuffer(b"".join(p), np.uint8), np.cumsum([0, *map(len, p)])[:-1]) for p in parts
-        ]
-        weight = np.concatenate(values) + fitted[-1]
-    top = model.top_values(texts)
-    low, high = np.quantile(top[toxic == 0], 0.995), np.quantile(top[toxic == 1], 0.02)
-    spread = max(abs(high - low), 1e-6)
-    middle = low + 0.6 * (high - low)  # clean texts not seen in training reach a little higher
-    return ToxicityModel(table, 6 / spread, -6 * middle / spread)
+        model = ToxicityModel(table, float(fitted[-1]), 0.0, 0.0)
+        # The next round also learns from the usual words that this machine takes for toxic ones.
+        mistaken = usual[np.argsort(-model.word_values(codes, starts)[usual], kind="stable")[:1000]]
+        against = np.union1d(against, mistaken)
+    slope, offset = _fit_odds(model.evidence([t for t, y in zip(texts, kept) if y]), toxic[kept])
+    return ToxicityModel(table, model.word_offset, slope, offset)
+
+
+def _fit_odds(evidence: np.ndarray, toxic: np.ndarray, clean_share: float = 0.65) -> tuple[float, float]:
+    """Slope and offset of a logistic regression by Newton's method; clean texts weigh ``clean_share`` in all."""
+    x = np.stack([evidence, np.ones(len(evidence))], axis=1)
+    balance = np.where(toxic == 1, (1 - clean_share) / toxic.sum(), clean_share / (toxic == 0).sum())
+    weights, penalty = np.zeros(2), np.array([1e-3, 1e-6])
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-x @ weights))
+        slope = x.T @ (balance * (toxic - chance)) - penalty * weights
+        curve = (x.T * (balance * chance * (1 - chance))) @ x + np.diag(penalty)
+        weights += np.clip(np.linalg.solve(curve, slope), -1, 1)
+    return float(max(0.0, weights[0])), float(weights[1])
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 from itertools import combinations
@@ -11,6 +12,7 @@ import pytest
 
 from silverline.llm import quality, toxicity
 from silverline.llm.samples import held_out, labelled_sample
+from silverline.sources.tables import scan_table
 
 BLANKS = [None, "", " \n", "a"]
 
@@ -37,6 +39,18 @@ def test_toxic_words_are_found_with_letters_put_in():
     assert (model.score(BLANKS) < 0.5).all()
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_toxic_documents_not_learned_from(spark, size):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    documents, labels = (scan_table(spark, root, name) for name in ("documents", "labels"))
+    model = toxicity.learn_toxicity(documents, labels)
+    unseen = documents.join(labels, ["doc_id"]).where(held_out()).select("text", "toxic").collect()
+    toxic = np.array([r.toxic for r in unseen]) == 1
+    found = model.score([r.text for r in unseen]) >= 0.5
+    # About one toxic document in fifteen has no toxic word left in it.
+    assert found[toxic].mean() > 0.85 and found[~toxic].mean() < 0.02
+
+
 def test_kernel_is_the_weighted_count_of_shared_subsequences():
     def plain(word):
         found = {}
