@@ -36,10 +36,10 @@ class DailyLayout:
 def ingested_orders(
     spark: SparkSession, layout: ingest.IngestLayout, known_outlets: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The loaded orders, lines and outlets, money as decimals; ``known_outlets`` if no outlets were exported."""
+    """The loaded orders, lines and outlets, money as decimals, NULL where it has too many digits; ``known_outlets`` if no outlets were exported."""
 
     def money(table: str, column: str) -> DataFrame:
-        return ingest.read_raw_table(spark, layout, table).withColumn(column, F.col(column).cast("decimal(14,2)"))
+        return ingest.read_raw_table(spark, layout, table).withColumn(column, F.col(column).try_cast("decimal(14,2)"))
 
     loaded = known_outlets is None or ingest.has_raw_table(spark, layout, "outlets")
     outlets = ingest.read_raw_table(spark, layout, "outlets") if loaded else known_outlets
