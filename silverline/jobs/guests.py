@@ -21,3 +21,8 @@ def guest_duplicate_spend(spark: SparkSession, root: str) -> DataFrame:
     guests = scan_table(spark, root, "guests")
     clusters = plan.guest_identity_clusters(guests)
     return plan.guest_duplicate_spend(scan_table(spark, root, "pos_orders"), guests, clusters)
+
+
+def misspelt_guest_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of nearly equal guest names, to find misspelt repeat sign-ups."""
+    return plan.misspelt_guest_names(scan_table(spark, root, "guests"))

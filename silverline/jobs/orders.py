@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.plans import amount_gaps, order_checks
 from silverline.plans import order_reports as reports
 from silverline.plans import orders as plan
 from silverline.sources.tables import RAW_TABLES, scan_table
@@ -212,3 +213,18 @@ def order_export_status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     return reports.month_close_restatement(_t(spark, root, "pos_orders"))
+
+
+def explain_amount_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest lines that explain why an order's stated total differs from its lines."""
+    return amount_gaps.explain_amount_gaps(_t(spark, root, "pos_orders"), _t(spark, root, "order_items"))
+
+
+def order_lifecycle_violations(spark: SparkSession, root: str) -> DataFrame:
+    """The first impossible step in each order's exports."""
+    return order_checks.order_lifecycle_violations(_t(spark, root, "pos_orders"))
+
+
+def orders_by_absent_staff(spark: SparkSession, root: str) -> DataFrame:
+    """Orders booked under staff who weren't employed that day."""
+    return order_checks.orders_by_absent_staff(_t(spark, root, "pos_orders"), _t(spark, root, "staff"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.operators.components import connected_components
+from silverline.operators.similar import similar_texts
 from silverline.plans.order_reports import guest_spend_by_currency
 
 # Digits of a phone number that identify it; country prefixes and trunk zeros drop off.
@@ -71,3 +72,19 @@ def guest_duplicate_spend(orders: DataFrame, guests: DataFrame, clusters: DataFr
             F.max("last_order_at").alias("last_order_at"),
         )
     )
+
+
+def misspelt_guest_names(guests: DataFrame, least: float = 0.6) -> DataFrame:
+    """Pairs of guest names that share most of their three-letter pieces, with the guests of either name.
+
+    Case and white space don't tell names apart; accents and scripts do.
+    """
+    name = F.trim(F.regexp_replace(F.lower("full_name"), r"[\s\p{Z}]+", " "))
+    counts = guests.select(name.alias("text")).where("text <> ''").groupBy("text").agg(F.count("text").alias("guests"))
+    pairs = similar_texts(counts, least)
+    for side in "ab":
+        named = counts.select(F.col("text").alias(f"text_{side}"), F.col("guests").alias(f"guests_{side}"))
+        pairs = pairs.join(named, [f"text_{side}"])
+    return pairs.select(
+        F.col("text_a").alias("name_a"), F.col("text_b").alias("name_b"), "similarity", "guests_a", "guests_b"
+    )
