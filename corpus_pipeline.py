@@ -7,7 +7,7 @@ left is packed. Each stage works on all that the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm.decontamination import contained_passages
@@ -26,23 +26,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies; documents without an id stay."""
-    groups = near_duplicates(docs)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """One document of each group of near copies.
+
+    Rows are told apart by id and text together, so a text that shares its id
+    with another is judged on its own, and texts without an id are judged too.
+    Of rows with the same id and text one stays.
+    """
+    keyed, key = _keyed(docs, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select("text", key), doc_id=key)
+    kept = groups.select(F.col("component_id").alias(key)).distinct()
+    return keyed.join(kept, [key], "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no benchmark passage."""
-    # Only the text decides, so documents without an id or with another's are judged by their own text.
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    found = contained_passages(keyed, scan_table(spark, sf_dir, "benchmark"), doc_id="_text_key")
-    dropped = found.select(F.col("doc_id").alias("_text_key")).distinct()
-    return keyed.join(dropped, ["_text_key"], "left_anti").select(*docs.columns)
+    """The documents that contain no benchmark passage; only the text decides, whatever the id."""
+    keyed, key = _keyed(docs, F.xxhash64("text"))
+    found = contained_passages(keyed.select("text", key), scan_table(spark, sf_dir, "benchmark"), doc_id=key)
+    dropped = found.select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(dropped, [key], "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with personal data replaced by their kind, and their lengths as they are then."""
-    return redact(docs, learn_tagger(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """The documents with personal data replaced by their kind; ``n_chars``, if there, is the length they have then."""
+    redacted = redact(docs, learn_tagger(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +59,12 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_sequences(docs)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), ["doc_id"], "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame, value: Column) -> tuple[DataFrame, str]:
+    """``docs`` with ``value`` in one more column, and that column's name, which no other has."""
+    name = "row_key"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return docs.withColumn(name, value), name
 
 
 STAGES = [

@@ -10,7 +10,7 @@ cost only themselves, and a quoted part counts like a full copy. Where a word wa
 added or left out, the passage goes on a few words further or nearer, so runs of
 matching words at such neighbouring places are added up.
 
-Passages are worked off in blocks of a fixed number of words. A block's hashes
+Passages are worked off in blocks of a fixed number of characters. A block's hashes
 are sent to all tasks, so a table of passages of any size takes more blocks,
 never larger ones, and the documents are never shuffled.
 """
@@ -30,15 +30,22 @@ from silverline.llm.samples import byte_blocks
 #: Which words of a window are hashed. With one word in six replaced, some window of a
 #: passage of 14 words or more still agrees with one of the masks almost always.
 MASKS = ((0, 1, 2, 4, 5), (0, 2, 3, 5, 6), (0, 1, 3, 6, 7), (0, 3, 4, 5, 8))
-#: Shorter passages are hashed under masks of two words; those of under five words are never sought.
+#: Passages of up to SHORT words are hashed under masks of two words.
 SHORT_MASKS = ((0, 1), (3, 4))
-LEAST_WORDS = 5
+SHORT = 10
+#: Those of up to EXACT words have to stand word for word, so all their words are hashed.
+EXACT = 4
+SOUGHT = {
+    **{mask: range(SHORT + 1, 1 << 62) for mask in MASKS},
+    **{mask: range(EXACT + 1, SHORT + 1) for mask in SHORT_MASKS},
+}
+EXACTLY = {tuple(range(n)): range(n, n + 1) for n in range(1, EXACT + 1)}
 #: A part of so many words is enough to report a passage.
 RUN = 13
 #: So many words added or left out are bridged, by at least JOINED matching words in a row.
 SHIFT = 5
 JOINED = 4
-BLOCK_WORDS = 200_000
+BLOCK_CHARACTERS = 1_000_000
 FILTER = np.uint64((1 << 20) - 1)
 FOUND = "doc_id long, item_id long, word_start long, matched_words long, passage_words long"
 
@@ -91,9 +98,7 @@ class PassageIndex:
         self.start = np.cumsum(np.append(0, self.length))[:-1]
         self.words = np.concatenate([np.empty(0, np.uint64), *pieces])
         self.tables = []
-        longest = max(mask[-1] for mask in MASKS)
-        for mask in (*MASKS, *SHORT_MASKS):
-            sizes = range(longest + 1, 1 << 62) if mask in MASKS else range(LEAST_WORDS, longest + 1)
+        for mask, sizes, exact in [(m, s, e) for e, group in enumerate((SOUGHT, EXACTLY)) for m, s in group.items()]:
             found = [seeds(p, mask) if len(p) in sizes else np.empty(0, np.uint64) for p in pieces]
             keys = np.concatenate([np.empty(0, np.uint64), *found])
             owner = np.repeat(np.arange(len(pieces)), [len(f) for f in found])
@@ -101,7 +106,7 @@ class PassageIndex:
             order = np.argsort(keys, kind="stable")
             bits = np.zeros(int(FILTER) + 1, bool)
             bits[keys & FILTER] = True
-            self.tables.append((mask, keys[order], owner[order], offset[order], bits))
+            self.tables.append((mask, bool(exact), keys[order], owner[order], offset[order], bits))
 
     def find(self, texts: list[str | None]) -> Iterator[tuple]:
         """(text, passage, first word, words matched) of every passage found, its best place in the text."""
@@ -109,7 +114,8 @@ class PassageIndex:
         for block, places in byte_blocks(texts):
             words, first = word_hashes(block, places)
             hits = []
-            for mask, keys, owner, offset, bits in self.tables:
+            last = np.append(first[1:], len(words))
+            for mask, exact, keys, owner, offset, bits in self.tables:
                 if not len(keys):
                     continue
                 sought = seeds(words, mask)
@@ -118,8 +124,14 @@ class PassageIndex:
                 count = np.searchsorted(keys, sought[at], "right") - low
                 at, low, count = at[count > 0], low[count > 0], count[count > 0]
                 step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                entry = np.repeat(low, count) + step
-                hits.append(np.stack([owner[entry], np.repeat(at, count) - offset[entry], np.repeat(at, count)]))
+                entry, at = np.repeat(low, count) + step, np.repeat(at, count)
+                found = np.stack([owner[entry], at - offset[entry], at])
+                if exact:  # one place is as good as another, and a usual word has very many
+                    text = np.searchsorted(first, at, "right") - 1
+                    whole = np.flatnonzero(at + len(mask) <= last[text])
+                    _, kept = np.unique(np.stack([text, found[0]])[:, whole], axis=1, return_index=True)
+                    found = found[:, whole[kept]]
+                hits.append(found)
             if hits:
                 yield from self._verify(words, first, np.concatenate(hits, axis=1), done)
             done += len(places)
@@ -176,25 +188,25 @@ def contained_passages(
     One row per pair: the passage's first word in the document (negative if
     the document begins within the passage), how many words match and how many
     the passage has. NULL, empty and wordless texts contain nothing and are
-    contained nowhere, as are passages of under LEAST_WORDS words. Repeated rows on either side give a row each.
+    contained nowhere. Repeated rows on either side give a row each.
     """
     sizes = passages.select(F.col(item_id).alias("_id").cast("long"), F.col(item_text).alias("_text"))
     texts = documents.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
     spark = documents.sparkSession
-    found, ids, held, words = [], [], [], 0
+    found, ids, held, size = [], [], [], 0
     for row in sizes.where("_text IS NOT NULL").toLocalIterator():
         ids.append(row[0])
         held.append(row[1])
-        words += row[1].count(" ") + 1
-        if words >= BLOCK_WORDS:
+        size += len(row[1]) + 1
+        if size >= BLOCK_CHARACTERS:
             found.append(_search(spark, texts, PassageIndex(ids, held, share)))
-            ids, held, words = [], [], 0
+            ids, held, size = [], [], 0
     found.append(_search(spark, texts, PassageIndex(ids, held, share)))
     return reduce(DataFrame.unionAll, found)
 
 
 def _search(spark, texts: DataFrame, index: PassageIndex) -> DataFrame:
-    shared = spark.sparkContext.broadcast(index)  # BLOCK_WORDS words at most, and a passage
+    shared = spark.sparkContext.broadcast(index)  # BLOCK_CHARACTERS at most, and a passage
     names = [f.split()[0] for f in FOUND.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

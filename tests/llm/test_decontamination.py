@@ -23,7 +23,7 @@ def plain(documents, passages, share=0.8):
         have = words_of(text)
         for p, passage in passages:
             want = words_of(passage)
-            if len(want) < 5:
+            if not want:
                 continue
             at = {start: standing(have, want, start) for start in range(-len(want) - 5, len(have) + 5)}
             joined = {s: {k + n for k in m if {k, k + 1, k + 2, k + 3} <= m for n in range(4)} for s, m in at.items()}
@@ -36,10 +36,11 @@ def plain(documents, passages, share=0.8):
 
 
 def test_passages_are_found_despite_replaced_words(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 100)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 600)
     rng = random.Random(7)
     vocabulary = [f"wört{k}" if k % 3 else f"Word{k}" for k in range(300)]
-    passages = [(k, ", ".join(rng.choices(vocabulary, k=rng.choice([5, 8, 14, 40])))) for k in range(30)]
+    sizes = [*range(1, 14), 14, 40]
+    passages = [(k, ", ".join(rng.choices(vocabulary, k=sizes[k % len(sizes)]))) for k in range(30)]
     passages += [(90, None), (91, ""), (92, "the the"), (93, passages[0][1])]
     documents = [(900, None), (901, ""), (902, passages[3][1]), (903, "the " * 9000)]
     for d in range(60):

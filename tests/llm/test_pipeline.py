@@ -33,7 +33,7 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, scratch):
         kept.append({r.doc_id: r for r in docs.collect()})
     others = {500, None}
     assert set(kept[0]) == {*clean, *others}
-    assert set(kept[1]) == {*clean, *others} - {near}
+    assert set(kept[0]) - set(kept[1]) in ({near}, {clean[3]})
     assert set(kept[2]) == set(kept[1]) - {leaked}
     assert set(kept[3]) == set(kept[2])
     changed = [k for k, r in kept[3].items() if r != kept[2][k]]
@@ -51,3 +51,17 @@ def test_benchmark_passages_go_whatever_the_id(spark, scratch):
     kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
     assert kept.columns == docs.columns
     assert {tuple(r) for r in kept.collect()} == {(None, "no id"), (7, "another text"), (8, None)}
+
+
+def test_near_copies_with_shared_missing_and_repeated_ids(spark, scratch):
+    rng = random.Random(9)
+    one, two, three, four = (" ".join("".join(rng.choices("abdeghil", k=6)) for _ in range(80)) for _ in range(4))
+    rows = [(1, one, 0), (2, one, 1), (2, two, 2), (None, three, 3), (None, three, 4), (5, four, 5), (5, four, 5), (6, None, 6), (7, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key int")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    assert kept.columns == docs.columns
+    found = sorted((r.text or "", r.row_key) for r in kept.collect())
+    assert [t for t, _ in found] == sorted(["", one, two, three, four])
+    assert {k for t, k in found if t in (two, four)} == {2, 5}
+    assert corpus_pipeline.redact_personal_data(spark, kept, scratch).columns == docs.columns
