@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from silverline.plans import guest_reach
 from silverline.plans import guests as plan
-from silverline.session import checkpoint_root
+from silverline.session import checkpoint_root, work_area
 from silverline.sources.tables import scan_table
 
 
@@ -26,3 +27,9 @@ def guest_duplicate_spend(spark: SparkSession, root: str) -> DataFrame:
 def misspelt_guest_names(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of nearly equal guest names, to find misspelt repeat sign-ups."""
     return plan.misspelt_guest_names(scan_table(spark, root, "guests"))
+
+
+def rolling_guest_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Different guests of the last four weeks per outlet and date, from daily summaries stored in a new folder."""
+    summaries = guest_reach.store_summaries(spark, scan_table(spark, root, "pos_orders"), work_area(spark, "guest-reach"))
+    return guest_reach.rolling_guest_reach(summaries)
