@@ -25,12 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverline.llm.lookups import CROWDED, attach_by_key
 from silverline.session import checkpoint_root
 
 #: A shard is full with so many turns, or as many conversations as the caller says.
 SHARD_TURNS = 200_000
-#: Nodes with more children than this share of all nodes are looked up by broadcast: there are at most so many.
-CROWDED = 20_000
 ROOT = b""
 NODES = "node binary, above array<binary>, depth long, n_convs long, conv_id long, chars long, ends string"
 _TYPES = [pa.binary(), pa.list_(pa.binary()), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
@@ -117,13 +116,13 @@ def _digest_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, shard: int = 4096,
+    turns: DataFrame, conversations: DataFrame | None = None, shard: int = 4096, crowded: int = CROWDED,
     conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
 ) -> DataFrame:
     """One row per distinct sequence of first turns, from the root without turns.
 
     ``conversations`` may name further conversations that have no turns; ``shard``
-    is how many are put into one set of bitmaps. A node's
+    is how many are put into one set of bitmaps, ``crowded`` as in ``attach_by_key``. A node's
     members are the conversations that begin with its turns. Returns conv_id (the
     smallest member), depth, parent_conv_id (the parent's conv_id), n_convs,
     n_children, n_leaves (childless nodes in its subtree, itself included),
@@ -189,19 +188,12 @@ def prefix_trie(
     )
     whole = counted.join(sums.drop("above"), ["node"], "left").join(digests, ["node"], "left")
 
-    # A parent with very many children would fill one task of a join by shuffling, so its children get keys of
-    # their own there.
-    parents = counted.select(F.col("node").alias("sought"), F.col("conv_id").alias("parent_conv_id"), "n_children")
-    crowded = F.col("n_children") * CROWDED > many
-    few = parents.where(crowded).select(F.col("sought").alias("parent"), F.col("parent_conv_id").alias("known"))
-    looked = whole.join(F.broadcast(few), ["parent"], "left").withColumn(
-        "sought", F.when(F.col("known").isNull(), F.col("parent")).otherwise(F.col("node"))
-    )
-    found = looked.join(parents.where(~crowded).drop("n_children"), ["sought"], "left")
+    parents = counted.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
+    found = attach_by_key(whole, parents, "parent", "parent_conv_id", "n_children", many, F.col("node"), crowded)
     return found.select(
         "conv_id",
         "depth",
-        F.coalesce("known", F.when(F.col("parent").isNotNull(), F.col("parent_conv_id"))).alias("parent_conv_id"),
+        "parent_conv_id",
         "n_convs",
         "n_children",
         F.coalesce("n_leaves", F.lit(1)).cast("long").alias("n_leaves"),

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverline.llm.lookups import attach_by_key
 from silverline.operators.components import linked_components
 from silverline.session import checkpoint_root
 
@@ -220,13 +221,14 @@ def near_duplicates(
     """
     checkpoint_root(documents.sparkSession)
     marked = fingerprints(documents, shingle, doc_id, text).checkpoint()
-    values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("fingerprint").alias("copies"))
     labels = linked_components(fingerprint_links(values.select("fingerprint"), radius), "a", "b")
     named = values.join(labels.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = named.join(ids, ["component"]).select("fingerprint", "component_id")
-    return marked.join(found, ["fingerprint"]).select(
+    found = named.join(ids, ["component"]).select("fingerprint", "component_id", "copies")
+    spread = F.xxhash64("doc_id")
+    return attach_by_key(marked, found, "fingerprint", "component_id", "copies", marked.count(), spread).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

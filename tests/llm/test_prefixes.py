@@ -7,7 +7,6 @@ import random
 
 import pytest
 
-from silverline.llm import prefixes
 from silverline.llm.prefixes import prefix_trie
 
 
@@ -42,8 +41,7 @@ def found(frame):
 
 
 @pytest.mark.parametrize("shard, crowded", [(4096, 20_000), (3, 10)])
-def test_trie_equals_a_plain_one(spark, monkeypatch, shard, crowded):
-    monkeypatch.setattr(prefixes, "CROWDED", crowded)
+def test_trie_equals_a_plain_one(spark, shard, crowded):
     rng = random.Random(shard)
     texts = ["", "a", "é漢", "a longer text"]
     conversations = {}
@@ -59,7 +57,7 @@ def test_trie_equals_a_plain_one(spark, monkeypatch, shard, crowded):
     rng.shuffle(rows)
     frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, depth int")
     ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
-    assert found(prefix_trie(frame, ids, shard)) == plain(conversations)
+    assert found(prefix_trie(frame, ids, shard, crowded)) == plain(conversations)
 
 
 def test_null_turns_repeated_rows_and_no_rows(spark):
