@@ -25,7 +25,8 @@ def similar_texts(texts: DataFrame, least: float, text: str = "text") -> DataFra
     order. Every such pair is found once.
     """
     named = texts.select(F.col(text).alias("text"))
-    pieces = named.select("text", F.explode(text_pieces(F.col("text"))).alias("piece"))
+    # Pieces are compared by 64-bit hashes, several times as fast as by text.
+    pieces = named.select("text", F.explode(text_pieces(F.col("text"))).alias("piece")).withColumn("piece", F.xxhash64("piece"))
     texts_with = pieces.groupBy("piece").agg(F.count("piece").alias("texts"))
     ranked = pieces.join(texts_with, ["piece"]).groupBy("text").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("texts", "piece"))), lambda x: x["piece"]).alias("pieces")
@@ -33,7 +34,9 @@ def similar_texts(texts: DataFrame, least: float, text: str = "text") -> DataFra
     # Whoever shares none of these pieces misses too many; the small allowance is for rounding.
     rarest = F.size("pieces") - F.ceil(F.size("pieces") * least - 1e-9) + 1
     sized = ranked.select("text", "pieces", F.slice("pieces", F.lit(1), rarest.cast("int")).alias("rare"))
-    keyed = sized.select("text", "pieces", "rare", F.explode("rare").alias("piece"))
+    # Few bytes make many pairs here, so the join keeps all its tasks whatever their size.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = sized.select("text", "pieces", "rare", F.explode("rare").alias("piece")).repartition(tasks, "piece")
     a, b = (keyed.select("piece", *[F.col(c).alias(f"{c}_{side}") for c in ("text", "pieces", "rare")]) for side in "ab")
     sizes = F.size("pieces_a"), F.size("pieces_b")
     fitting = (F.least(*sizes) >= F.greatest(*sizes) * least - 1e-9) & (F.col("text_a") < F.col("text_b"))
