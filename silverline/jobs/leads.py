@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from silverline.operators import snapshots as snap
 from silverline.plans import leads as plan
+from silverline.session import work_area
 from silverline.sources.tables import scan_table
 
 
@@ -26,6 +27,11 @@ def diff_latest_snapshots_strict(spark: SparkSession, root: str) -> DataFrame:
     return plan.diff_latest_snapshots(_history(spark, root), strict=True)
 
 
+def diff_latest_by_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Change set between the two newest snapshots by their digests, which are stored in a new folder."""
+    return plan.diff_latest_by_digests(_history(spark, root), work_area(spark, "lead-digests"))
+
+
 def diff_snapshot_pair(spark: SparkSession, root: str) -> DataFrame:
     """Change set between the oldest and the newest version of the history."""
     history = _history(spark, root)

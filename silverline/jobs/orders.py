@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.plans import amount_gaps, order_checks
+from silverline.operators.dependencies import column_dependencies
+from silverline.plans import amount_gaps, kitchen, order_checks
 from silverline.plans import order_reports as reports
 from silverline.plans import orders as plan
 from silverline.sources.tables import RAW_TABLES, scan_table
@@ -228,3 +229,13 @@ def order_lifecycle_violations(spark: SparkSession, root: str) -> DataFrame:
 def orders_by_absent_staff(spark: SparkSession, root: str) -> DataFrame:
     """Orders booked under staff who weren't employed that day."""
     return order_checks.orders_by_absent_staff(_t(spark, root, "pos_orders"), _t(spark, root, "staff"))
+
+
+def peak_kitchen_load(spark: SparkSession, root: str) -> DataFrame:
+    """Each outlet's busiest moment of each day."""
+    return kitchen.peak_kitchen_load(_t(spark, root, "pos_orders"))
+
+
+def order_column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Order columns that decide another, with the rows that break the rule counted."""
+    return column_dependencies(_t(spark, root, "pos_orders"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverline.functions.fingerprint import TRACKED_LEAD_COLUMNS, row_fingerprint
+from silverline.operators import digest_tree as digests
 from silverline.operators import snapshots as snap
 
 LEAD_KEY = ("Id",)
@@ -46,6 +47,35 @@ def diff_latest_snapshots(history: DataFrame, strict: bool = False) -> DataFrame
     return diff_leads(snap.snapshot_at(history, older, STAMP), snap.snapshot_at(history, newer, STAMP), strict)
 
 
+def store_digests(history: DataFrame, version, path: str) -> DataFrame:
+    """Store the digest tree of one version at ``path`` and return it."""
+    tree = digests.digest_tree(snap.snapshot_at(history, version, STAMP), LEAD_KEY, TRACKED_LEAD_COLUMNS)
+    tree.write.mode("overwrite").parquet(path)
+    return history.sparkSession.read.parquet(path)
+
+
+def diff_latest_by_digests(history: DataFrame, store: str, strict: bool = False) -> DataFrame:
+    """The change set of ``diff_latest_snapshots``, joining only key ranges whose digests differ.
+
+    Digest trees are kept under ``store``, so each version is digested once.
+    """
+    spark = history.sparkSession
+    pair = latest_pair(history)
+    trees = []
+    for version in pair:
+        path = f"{store.rstrip('/')}/captured_us={version}"
+        try:
+            trees.append(spark.read.parquet(path))
+        except Exception as err:
+            # The second one tells of a write that stopped early.
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            trees.append(store_digests(history, version, path))
+    old, new = (snap.snapshot_at(history, version, STAMP) for version in pair)
+    ranges = digests.differing_ranges(*trees)
+    return digests.diff_by_digests(old, new, LEAD_KEY, TRACKED_LEAD_COLUMNS, ranges, "Status", strict).select(*CHANGE_COLUMNS)
+
+
 def diff_snapshot_pair(history: DataFrame, old_version, new_version, strict: bool = False) -> DataFrame:
     """Change set between any two chosen versions."""
     return diff_leads(
