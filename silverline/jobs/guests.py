@@ -33,3 +33,10 @@ def rolling_guest_reach(spark: SparkSession, root: str) -> DataFrame:
     """Different guests of the last four weeks per outlet and date, from daily summaries stored in a new folder."""
     summaries = guest_reach.store_summaries(spark, scan_table(spark, root, "pos_orders"), work_area(spark, "guest-reach"))
     return guest_reach.rolling_guest_reach(summaries)
+
+
+def merge_repeat_guests(spark: SparkSession, root: str) -> DataFrame:
+    """One record per person, stored with its orders in a new folder."""
+    checkpoint_root(spark)
+    guests, orders = scan_table(spark, root, "guests"), scan_table(spark, root, "pos_orders")
+    return plan.merge_repeat_guests(spark, guests, orders, work_area(spark, "merged-guests"))

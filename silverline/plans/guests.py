@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators.components import connected_components
 from silverline.operators.similar import similar_texts
 from silverline.plans.order_reports import guest_spend_by_currency
+from silverline.plans.orders import newest_orders
 
 # Digits of a phone number that identify it; country prefixes and trunk zeros drop off.
 PHONE_KEY_DIGITS = 10
@@ -88,3 +89,43 @@ def misspelt_guest_names(guests: DataFrame, least: float = 0.6) -> DataFrame:
     return pairs.select(
         F.col("text_a").alias("name_a"), F.col("text_b").alias("name_b"), "similarity", "guests_a", "guests_b"
     )
+
+
+#: What a merged guest record keeps of its sign-ups, each value on its own.
+GUEST_DETAILS = ("full_name", "phone", "email", "city", "marketing_opt_in", "address")
+
+
+def merged_guests(guests: DataFrame, guest_ids: DataFrame, orders: DataFrame) -> DataFrame:
+    """One record for each person, with the newest known value of each detail and the number of orders.
+
+    ``guest_ids`` gives each customer_id its person's guest_id; ``orders`` has a
+    guest_id on each order. Of sign-ups at one time, the greatest customer_id counts.
+    """
+
+    def newest(detail: str) -> Column:
+        dated = F.struct("signup_at", "customer_id", F.col(detail).alias("value"))
+        return F.max(F.when(F.col(detail).isNotNull(), dated)).alias(detail)
+
+    people = guests.join(guest_ids, ["customer_id"]).groupBy("guest_id").agg(
+        *map(newest, GUEST_DETAILS), F.min("signup_at").alias("first_signup_at"), F.count(F.lit(1)).alias("merged_ids")
+    )
+    counts = orders.where("guest_id IS NOT NULL").groupBy("guest_id").agg(F.count(F.lit(1)).alias("orders"))
+    return people.join(counts, ["guest_id"], "left").select(
+        "guest_id", *[F.col(f"{d}.value").alias(d) for d in GUEST_DETAILS], "first_signup_at", "merged_ids",
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+    )
+
+
+def merge_repeat_guests(spark: SparkSession, guests: DataFrame, orders: DataFrame, path: str) -> DataFrame:
+    """Merge repeat sign-ups and point their orders to the merged records.
+
+    Stores under ``path``: ``guest_ids`` (customer_id, guest_id), ``orders`` (each
+    order's newest export with its guest_id, NULL for unknown customers) and
+    ``guests``, which is returned.
+    """
+    clusters = guest_identity_clusters(guests).select("customer_id", F.col("cluster_id").alias("guest_id"))
+    clusters.write.mode("overwrite").parquet(f"{path}/guest_ids")
+    guest_ids = spark.read.parquet(f"{path}/guest_ids")
+    newest_orders(orders).join(guest_ids, ["customer_id"], "left").select(*orders.columns, "guest_id").write.mode("overwrite").parquet(f"{path}/orders")
+    merged_guests(guests, guest_ids, spark.read.parquet(f"{path}/orders")).write.mode("overwrite").parquet(f"{path}/guests")
+    return spark.read.parquet(f"{path}/guests")
