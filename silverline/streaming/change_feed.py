@@ -49,7 +49,13 @@ def stream_order_changes(exports: DataFrame, root: str) -> None:
 
     def store(batch: DataFrame, number: int) -> None:
         feed = read_order_changes(batch.sparkSession, root, batch, number)
-        changes_after(batch, feed).write.mode("overwrite").parquet(f"{root}/feed/batch={number}")
+        # Most orders of a batch are new. Looked up by key alone, the others are few, so the feed's rows needn't be shuffled.
+        known = batch.select(KEY).distinct().join(feed.select(KEY), [KEY], "left_semi").persist()
+        try:
+            known.count()
+            changes_after(batch, feed.join(known, [KEY], "left_semi")).write.mode("overwrite").parquet(f"{root}/feed/batch={number}")
+        finally:
+            known.unpersist()
 
     exports.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint").trigger(
         availableNow=True
