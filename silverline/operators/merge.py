@@ -1,11 +1,13 @@
 """Keyed merge of batches into a stored table, keeping each key's newest row.
 
-The stored table is cut into hash buckets of the key. A merge reads only the
-buckets its batch touches, keeps the newest row per key over the stored and
-incoming rows, and writes those buckets to a new folder. One row in the commit
-log then names that folder as the buckets' place, so a merge that stops early
-leaves the table as it was, and a restarted run resumes after the last
-committed batch. Because "newest wins" is commutative and idempotent,
+The stored table is cut into hash buckets of the key. A merge writes its batch's
+newest row per key to a new folder, which becomes the newest run of each bucket
+it touches; a reader keeps the newest row per key over all runs. Once a bucket has
+RUNS runs that are no larger than what came after them, they are folded into one,
+so a row is rewritten a few times only, however many batches follow, and a bucket
+never has many runs. One row in the commit log names each folder, so a merge that
+stops early leaves the table as it was, and a restarted run resumes after the
+last committed batch. Because "newest wins" is commutative and idempotent,
 re-applying a batch, or applying batches in another order, gives the same
 table.
 """
@@ -15,13 +17,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators.versions import latest_versions
 
 BUCKET = "_bucket"
-COMMIT = "number int, batch_id string, folder string, buckets array<int>"
+#: ``rows`` and ``replaces`` go with ``buckets``: the rows written and how many of the bucket's newest runs they replace (NULL: all).
+#: A fold has no ``batch_id``.
+COMMIT = (
+    "number int, batch_id string, folder string, buckets array<int>, rows array<long>, replaces array<int>, "
+    "keys array<string>, order_by string"
+)
+RUNS = 8
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -38,18 +46,49 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 def committed_batches(spark: SparkSession, store: str) -> set[str]:
     """Ids of the batches already merged into ``store``."""
-    return {r.batch_id for r in _commits(spark, store)}
+    return {r.batch_id for r in _commits(spark, store) if r.batch_id is not None}
 
 
 def _commits(spark: SparkSession, store: str) -> list[Row]:
-    """The commit log in order: one row per merge, however many rows it wrote."""
+    """The commit log in order: one row per merge or fold, however many rows it wrote."""
     log = _read_or_none(spark, f"{store}/_commits", COMMIT)
     return [] if log is None else log.orderBy("number").collect()
 
 
-def _bucket_folders(spark: SparkSession, store: str) -> dict[int, str]:
-    """Where the newest committed rows of each bucket are."""
-    return {b: f"{store}/{c.folder}/{BUCKET}={b}" for c in _commits(spark, store) for b in c.buckets}
+def _bucket_runs(commits: Sequence[Row]) -> dict[int, list[tuple[str, int]]]:
+    """Each bucket's runs, oldest first: the folder and its number of rows."""
+    runs: dict[int, list[tuple[str, int]]] = {}
+    for c in commits:
+        for k, b in enumerate(c.buckets):
+            earlier = runs.get(b, [])
+            kept = [] if c.replaces is None else earlier[: len(earlier) - c.replaces[k]]
+            runs[b] = [*kept, (f"{c.folder}/{BUCKET}={b}", c.rows[k] if c.rows else 0)]
+    return runs
+
+
+def _foldable(rows: Sequence[int]) -> int:
+    """How many of the newest runs, given the rows of all, are due to be folded into one."""
+    total = count = 0
+    for n in reversed(rows):
+        if count and n > total:
+            break
+        total, count = total + n, count + 1
+    return count if count >= RUNS else 0
+
+
+def _write_run(
+    spark: SparkSession, rows: DataFrame, store: str, bucket: Column, keys: Sequence[str], order_by: str,
+    batch_id: str | None = None, replaces: dict[int, int] | None = None,
+) -> None:
+    """Write the newest of ``rows`` as one run of each bucket they touch, and commit it."""
+    folder = f"merge-{uuid.uuid4().hex}"
+    newest = latest_versions(rows, keys, order_by).withColumn(BUCKET, bucket)
+    newest.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{store}/{folder}")
+    written = spark.read.schema(f"{BUCKET} int").parquet(f"{store}/{folder}").groupBy(BUCKET).count().orderBy(BUCKET).collect()
+    buckets, counts = [r[0] for r in written], [r[1] for r in written]
+    replaced = [(replaces or {}).get(b, 0) for b in buckets]
+    commit = [(len(_commits(spark, store)), batch_id, folder, buckets, counts, replaced, list(keys), order_by)]
+    spark.createDataFrame(commit, COMMIT).coalesce(1).write.mode("append").parquet(f"{store}/_commits")
 
 
 def _check_layout(spark: SparkSession, store: str, buckets: int) -> None:
@@ -74,8 +113,7 @@ def merge_newest(
 ) -> None:
     """Merge ``batch`` into the table at ``store`` as one commit.
 
-    ``buckets`` is the unit of rewrite: a batch rewrites every bucket it
-    touches, so a batch spread over all keys rewrites the whole table. Choose
+    ``buckets`` is the unit of rewrite: runs are folded bucket by bucket. Choose
     it so one bucket is a modest share of the table (thousands for a very
     large one). The count is recorded with the store on its first merge, and
     a merge with another count is refused: it would file a key's rows under
@@ -83,20 +121,19 @@ def merge_newest(
     """
     _check_layout(spark, store, buckets)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = latest_versions(batch, keys, order_by).checkpoint()
-    touched = sorted(r[0] for r in incoming.select(bucket).distinct().collect())
-    places = _bucket_folders(spark, store)
-    stored = [places[b] for b in touched if b in places]
-    if stored:
-        incoming = latest_versions(spark.read.parquet(*stored).unionByName(incoming), keys, order_by)
-    commits = _commits(spark, store)
-    folder = f"merge-{uuid.uuid4().hex}"
-    if touched:
-        incoming.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{store}/{folder}")
-    commit = [(len(commits), batch_id, folder, touched)]
-    spark.createDataFrame(commit, COMMIT).coalesce(1).write.mode("append").parquet(f"{store}/_commits")
+    _write_run(spark, batch, store, bucket, keys, order_by, batch_id)
+    runs = _bucket_runs(_commits(spark, store))
+    due = {b: n for b, r in runs.items() if (n := _foldable([rows for _, rows in r]))}
+    if due:
+        stored = spark.read.parquet(*[f"{store}/{path}" for b, n in due.items() for path, _ in runs[b][-n:]])
+        _write_run(spark, stored, store, bucket, keys, order_by, replaces=due)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The merged table as of the last commit."""
-    return spark.read.parquet(*_bucket_folders(spark, store).values())
+    commits = _commits(spark, store)
+    runs = _bucket_runs(commits).values()
+    stored = spark.read.parquet(*[f"{store}/{path}" for run in runs for path, _ in run])
+    if all(len(run) == 1 for run in runs):
+        return stored
+    return latest_versions(stored, commits[-1]["keys"], commits[-1].order_by)

@@ -84,6 +84,18 @@ def test_merge_keeps_newest_and_ignores_order_and_repeats(spark, scratch):
     assert merge.committed_batches(spark, forward) == {"batch0", "batch1", "batch2", "again"}
 
 
+def test_later_batches_rarely_rewrite_stored_rows(spark, scratch):
+    for k in range(10):  # each batch has 50 new keys and a newer row of key 0
+        rows = [(0, f"v{k}", d(k + 1)), *((100 * k + n, "new", d(k + 1)) for n in range(1, 51))]
+        merge.merge_newest(spark, spark.createDataFrame(rows, ROWS), scratch, ["k"], "at", f"batch{k}", buckets=2)
+    commits = merge._commits(spark, scratch)
+    assert sum(spark.read.parquet(f"{scratch}/{c.folder}").count() for c in commits) < 3 * 10 * 51
+    assert len(commits) > 10  # some runs were folded
+    want = [(0, "v9", d(10)), *((100 * k + n, "new", d(k + 1)) for k in range(10) for n in range(1, 51))]
+    assert _rows(scratch, spark) == sorted(want)
+    assert merge.committed_batches(spark, scratch) == {f"batch{k}" for k in range(10)}
+
+
 def test_merge_refuses_another_bucket_count(spark, scratch):
     store = os.path.join(scratch, "s")
     merge.merge_newest(spark, spark.createDataFrame([(1, "a", d(1))], ROWS), store, ["k"], "at", "b0", buckets=4)
