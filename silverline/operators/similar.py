@@ -2,7 +2,9 @@
 
 A text is the set of its pieces. Two sets can only be as similar as asked for if
 they share one of their rarest pieces, so each text is joined on those alone
-(prefix filtering), and only to texts of a fitting size.
+(prefix filtering), and only to texts of a fitting size. The shorter text of a pair
+needs fewer rare pieces than the longer one. Of those that meet, most are told apart
+by where in their order they do, and by a 64-bit summary of their pieces.
 """
 
 from __future__ import annotations
@@ -29,19 +31,32 @@ def similar_texts(texts: DataFrame, least: float, text: str = "text") -> DataFra
     pieces = named.select("text", F.explode(text_pieces(F.col("text"))).alias("piece")).withColumn("piece", F.xxhash64("piece"))
     texts_with = pieces.groupBy("piece").agg(F.count("piece").alias("texts"))
     ranked = pieces.join(texts_with, ["piece"]).groupBy("text").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("texts", "piece"))), lambda x: x["piece"]).alias("pieces")
-    )
-    # Whoever shares none of these pieces misses too many; the small allowance is for rounding.
-    rarest = F.size("pieces") - F.ceil(F.size("pieces") * least - 1e-9) + 1
-    sized = ranked.select("text", "pieces", F.slice("pieces", F.lit(1), rarest.cast("int")).alias("rare"))
+        F.transform(F.array_sort(F.collect_list(F.struct("texts", "piece"))), lambda x: x["piece"]).alias("pieces"),
+        F.bit_or(F.expr("shiftleft(1L, cast(piece & 63 AS int))")).alias("bits"),
+    ).withColumn("size", F.size("pieces"))
     # Few bytes make many pairs here, so the join keeps all its tasks whatever their size.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = sized.select("text", "pieces", "rare", F.explode("rare").alias("piece")).repartition(tasks, "piece")
-    a, b = (keyed.select("piece", *[F.col(c).alias(f"{c}_{side}") for c in ("text", "pieces", "rare")]) for side in "ab")
-    sizes = F.size("pieces_a"), F.size("pieces_b")
-    fitting = (F.least(*sizes) >= F.greatest(*sizes) * least - 1e-9) & (F.col("text_a") < F.col("text_b"))
+
+    def keyed(side: str, share: float) -> DataFrame:
+        """Texts by their rarest pieces; whoever shares none of these lacks ``share`` of the text's pieces."""
+        rarest = F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1  # the small allowance is for rounding
+        rare = F.posexplode(F.slice("pieces", F.lit(1), rarest.cast("int"))).alias("place", "piece")
+        rows = ranked.select("text", "pieces", "bits", "size", rare).repartition(tasks, "piece")
+        return rows.select("piece", *[F.col(c).alias(f"{c}_{side}") for c in ("text", "pieces", "bits", "size", "place")])
+
+    # Two texts share at least this many pieces, which is most of the shorter one's.
+    needed = (F.col("size_s") + F.col("size_l")) * (least / (1 + least)) - 1e-9
+    ordered = (F.col("size_s") < F.col("size_l")) | ((F.col("size_s") == F.col("size_l")) & (F.col("text_s") < F.col("text_l")))
+    possible = F.col("size_s") >= F.col("size_l") * least - 1e-9
+    for one, other in ("sl", "ls"):
+        lacking = F.bit_count(F.col(f"bits_{one}").bitwiseAND(F.bitwise_not(f"bits_{other}")))
+        possible &= (F.col(f"size_{one}") - F.col(f"place_{one}") >= needed) & (F.col(f"size_{one}") - lacking >= needed)
     # A pair meets on every rare piece it shares and is kept on the first.
-    met = a.join(b, ["piece"]).where(fitting & (F.get(F.array_intersect("rare_a", "rare_b"), F.lit(0)) == F.col("piece")))
-    shared = F.size(F.array_intersect("pieces_a", "pieces_b"))
-    similarity = shared / (sizes[0] + sizes[1] - shared)
-    return met.select("text_a", "text_b", similarity.alias("similarity")).where(F.col("similarity") >= least)
+    common = F.array_intersect("pieces_s", "pieces_l")
+    met = keyed("s", 2 * least / (1 + least)).join(keyed("l", least), ["piece"])
+    met = met.where(possible & ordered & (F.get(common, F.lit(0)) == F.col("piece")))
+    similarity = F.size(common) / (F.col("size_s") + F.col("size_l") - F.size(common))
+    pairs = met.select(
+        F.least("text_s", "text_l").alias("text_a"), F.greatest("text_s", "text_l").alias("text_b"), similarity.alias("similarity")
+    )
+    return pairs.where(F.col("similarity") >= least)
