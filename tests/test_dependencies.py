@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from silverline.operators import dependencies
 from silverline.operators.dependencies import column_dependencies
 
 
@@ -50,3 +51,21 @@ def test_dependencies_equal_a_plain_search(spark):
 def test_an_empty_table(spark):
     got = column_dependencies(spark.createDataFrame([], "a int, b string, c date")).collect()
     assert sorted(tuple(r) for r in got) == [(a, b, 0) for a in "abc" for b in "abc" if a != b]
+
+
+def test_only_likely_sets_are_counted_over_the_whole_table(spark, monkeypatch):
+    counted, count = [], dependencies._counted
+
+    def noted(values, a, b, dependents):
+        counted.append((a, b, *dependents))
+        return count(values, a, b, dependents)
+
+    monkeypatch.setattr(dependencies, "_counted", noted)
+    monkeypatch.setattr(dependencies, "LARGE", 2)
+    rng = random.Random(5)
+    rows = [(k, rng.randrange(6), rng.randrange(6), rng.randrange(9)) for k in range(2000)]
+    rows = [(*r, r[1] * r[2] if r[0] % 50 else -1) for r in rows]
+    names = ["id", "left", "right", "other", "product"]
+    found = column_dependencies(spark.createDataFrame(rows, names).repartition(2)).collect()
+    assert {(r.determinant, r.dependent): r.exceptions for r in found} == plain(names, rows)
+    assert counted == [(0, 0, 1, 2, 3, 4), (1, 2, 4)]
