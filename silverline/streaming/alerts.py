@@ -57,8 +57,12 @@ def open_stretches(exports: DataFrame, state: DataFrame) -> DataFrame:
         (F.col("order_delivered_at").isNull() & ~cancelled).alias("open"), F.lit(False).alias("alerted"),
     )
     before = state.select("order_id", F.col("open_since").alias("at"), "outlet_id", F.lit(True).alias("open"), "alerted")
+    rows = rows.unionByName(before)
+    # All steps below go by order, so one shuffle serves them. A stream's batches would always make the session's full
+    # number of partitions; as many as the input has keep small batches quick and large ones spread.
+    rows = rows.repartition(max(1, rows.rdd.getNumPartitions()), "order_id")
     # A copy of the export that opened a stretch ends up in the same row.
-    rows = rows.unionByName(before).groupBy("order_id", "at").agg(
+    rows = rows.groupBy("order_id", "at").agg(
         F.max("outlet_id").alias("outlet_id"), F.max("open").alias("open"), F.max("alerted").alias("alerted")
     )
     in_time = Window.partitionBy("order_id").orderBy("at")

@@ -57,3 +57,13 @@ def test_alerts_in_any_batches(spark, scratch, cuts):
 
 def test_no_exports_no_alerts(spark, scratch):
     assert alerts.read_alerts(spark, alerts.AlertLayout(scratch)).collect() == []
+
+
+def test_small_batches_make_few_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "150")
+    batch = session.createDataFrame([(k, 7, "open", None, START) for k in range(9)], SCHEMA).coalesce(2)
+    state = session.createDataFrame([], alerts.STATE_SCHEMA).coalesce(1)
+    found = alerts.open_stretches(batch, state)
+    assert found.count() == 9 and found.rdd.getNumPartitions() <= 3
